@@ -1,0 +1,30 @@
+"""Each report equals its reference SQL run by DuckDB on the sample tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from classpulse.plans import commercial as C
+from tests.compare import assert_same_rows, duck_rows, spark_rows
+
+CASES = {
+    "commercial_kpis": (C.commercial_kpis, C.COMMERCIAL_KPIS_SQL),
+    "commercial_monthly": (C.commercial_monthly, C.COMMERCIAL_MONTHLY_SQL),
+    "commercial_by_source": (C.commercial_by_source, C.COMMERCIAL_BY_SOURCE_SQL),
+    "commercial_by_responsible": (C.commercial_by_responsible, C.COMMERCIAL_BY_RESPONSIBLE_SQL),
+    "loss_reasons_top": (C.loss_reasons_top, C.LOSS_REASONS_TOP_SQL),
+    "lead_cohort": (C.lead_cohort, C.LEAD_COHORT_SQL),
+    "commercial_filter_options": (C.commercial_filter_options, C.COMMERCIAL_FILTER_OPTIONS_SQL),
+    "rep_score": (C.rep_score, C.REP_SCORE_SQL),
+    "cohort_insight": (C.cohort_insight, C.COHORT_INSIGHT_SQL),
+    "late_tasks_by_responsible": (C.late_tasks_by_responsible, C.LATE_TASKS_BY_RESPONSIBLE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(name, spark, sf001, duck):
+    job, sql = CASES[name]
+    df = job(spark, sf001)
+    got = spark_rows(df)
+    want = duck_rows(duck, sql)
+    assert_same_rows(got, want, df.columns)
