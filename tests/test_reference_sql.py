@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from classpulse.plans import commercial as C
+from classpulse.plans import deals as D
+from classpulse.plans import diary as Y
+from classpulse.plans import overview as O
+from classpulse.plans import quality as Q
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -18,6 +22,37 @@ CASES = {
     "rep_score": (C.rep_score, C.REP_SCORE_SQL),
     "cohort_insight": (C.cohort_insight, C.COHORT_INSIGHT_SQL),
     "late_tasks_by_responsible": (C.late_tasks_by_responsible, C.LATE_TASKS_BY_RESPONSIBLE_SQL),
+    "leads_summary_latest": (D.leads_summary_latest, D.LEADS_SUMMARY_LATEST_SQL),
+    "leads_by_stage": (D.leads_by_stage, D.LEADS_BY_STAGE_SQL),
+    "leads_by_responsible_latest": (D.leads_by_responsible_latest,
+                                    D.LEADS_BY_RESPONSIBLE_LATEST_SQL),
+    "late_tasks_by_user": (D.late_tasks_by_user, D.LATE_TASKS_BY_USER_SQL),
+    "leads_monthly_6m": (D.leads_monthly_6m, D.LEADS_MONTHLY_6M_SQL),
+    "deal_latest_state": (D.deal_latest_state, D.DEAL_LATEST_STATE_SQL),
+    "diary_by_branch": (Y.diary_by_branch, Y.DIARY_BY_BRANCH_SQL),
+    "diary_by_teacher": (Y.diary_by_teacher, Y.DIARY_BY_TEACHER_SQL),
+    "last_update_local": (Y.last_update_local, Y.LAST_UPDATE_LOCAL_SQL),
+    "pending_diaries_by_branch": (Y.pending_diaries_by_branch, Y.PENDING_DIARIES_BY_BRANCH_SQL),
+    "overview_academic": (O.overview_academic, O.OVERVIEW_ACADEMIC_SQL),
+    "overview_financial": (O.overview_financial, O.OVERVIEW_FINANCIAL_SQL),
+    "overview_lessons": (O.overview_lessons, O.OVERVIEW_LESSONS_SQL),
+    "new_leads_in_month": (O.new_leads_in_month, O.NEW_LEADS_IN_MONTH_SQL),
+    "conversions_in_month": (O.conversions_in_month, O.CONVERSIONS_IN_MONTH_SQL),
+    "exits_in_month": (O.exits_in_month, O.EXITS_IN_MONTH_SQL),
+    "overview_scorecard": (O.overview_scorecard, O.OVERVIEW_SCORECARD_SQL),
+    "period_comparison": (O.period_comparison, O.PERIOD_COMPARISON_SQL),
+    "top_sources_30d": (O.top_sources_30d, O.TOP_SOURCES_30D_SQL),
+    "top_reps_30d": (O.top_reps_30d, O.TOP_REPS_30D_SQL),
+    "retention_by_stage": (Q.retention_by_stage, Q.RETENTION_BY_STAGE_SQL),
+    "quality_by_class": (Q.quality_by_class, Q.QUALITY_BY_CLASS_SQL),
+    "quality_by_teacher": (Q.quality_by_teacher, Q.QUALITY_BY_TEACHER_SQL),
+    "exit_detail": (Q.exit_detail, Q.EXIT_DETAIL_SQL),
+    "exit_reasons": (Q.exit_reasons, Q.EXIT_REASONS_SQL),
+    "exit_summary": (Q.exit_summary, Q.EXIT_SUMMARY_SQL),
+    "reason_share": (Q.reason_share, Q.REASON_SHARE_SQL),
+    "quality_kpis": (Q.quality_kpis, Q.QUALITY_KPIS_SQL),
+    "class_retention": (Q.class_retention, Q.CLASS_RETENTION_SQL),
+    "class_stage_codes": (Q.class_stage_codes, Q.CLASS_STAGE_CODES_SQL),
 }
 
 
