@@ -96,7 +96,8 @@ DECLARED: dict[str, list[tuple[str, str, str]]] = {
         ("snapshot_type", "STRING", N), ("is_estimated", "BOOLEAN", N),
         ("actual_snap_date", "DATE", N), ("dimension", "STRING", R), ("branch", "STRING", N),
         ("stage", "STRING", N), ("teacher", "STRING", N), ("class_name", "STRING", N),
-        ("student_count", "INTEGER", N), ("avg_freq", "FLOAT", N), ("total_churn", "INTEGER", N),
+        ("student_count", "INTEGER", N), ("class_count", "INTEGER", N), ("avg_freq", "FLOAT", N),
+        ("total_churn", "INTEGER", N),
         ("real_churn", "INTEGER", N), ("retention_pct", "FLOAT", N),
     ],
     "renewal_baseline": [

@@ -21,9 +21,7 @@ def _norm(v, digits: int):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x, digits)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x, digits)) for k, x in v.asDict().items())
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, int) and not isinstance(v, bool):
         return v
     return v

@@ -9,6 +9,10 @@ from classpulse.plans import deals as D
 from classpulse.plans import diary as Y
 from classpulse.plans import overview as O
 from classpulse.plans import quality as Q
+from classpulse.plans import finance as FI
+from classpulse.plans import renewal as RN
+from classpulse.plans import retention as R
+from classpulse.plans import students as ST
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
@@ -53,6 +57,19 @@ CASES = {
     "quality_kpis": (Q.quality_kpis, Q.QUALITY_KPIS_SQL),
     "class_retention": (Q.class_retention, Q.CLASS_RETENTION_SQL),
     "class_stage_codes": (Q.class_stage_codes, Q.CLASS_STAGE_CODES_SQL),
+    "retention_by_branch": (R.retention_by_branch, R.RETENTION_BY_BRANCH_SQL),
+    "renewal_baseline_capture": (RN.renewal_baseline_capture, RN.RENEWAL_BASELINE_CAPTURE_SQL),
+    "renewal_status_check": (RN.renewal_status_check, RN.RENEWAL_STATUS_CHECK_SQL),
+    "renewal_summary": (RN.renewal_summary, RN.RENEWAL_SUMMARY_SQL),
+    "renewal_by_branch": (RN.renewal_by_branch, RN.RENEWAL_BY_BRANCH_SQL),
+    "renewal_detail": (RN.renewal_detail, RN.RENEWAL_DETAIL_SQL),
+    "renewal_meta": (RN.renewal_meta, RN.RENEWAL_META_SQL),
+    "renewal_counts": (RN.renewal_counts, RN.RENEWAL_COUNTS_SQL),
+    "student_360": (ST.student_360, ST.STUDENT_360_SQL),
+    "student_risk": (ST.student_risk, ST.STUDENT_RISK_SQL),
+    "risk_counts": (ST.risk_counts, ST.RISK_COUNTS_SQL),
+    "student_search": (ST.student_search, ST.STUDENT_SEARCH_SQL),
+    "delinquency_list": (FI.delinquency_list, FI.DELINQUENCY_LIST_SQL),
 }
 
 
