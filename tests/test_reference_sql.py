@@ -9,7 +9,9 @@ from classpulse.plans import deals as D
 from classpulse.plans import diary as Y
 from classpulse.plans import overview as O
 from classpulse.plans import quality as Q
+from classpulse.plans import cancellations as CA
 from classpulse.plans import finance as FI
+from classpulse.plans import snapshots as SN
 from classpulse.plans import renewal as RN
 from classpulse.plans import retention as R
 from classpulse.plans import students as ST
@@ -70,6 +72,8 @@ CASES = {
     "risk_counts": (ST.risk_counts, ST.RISK_COUNTS_SQL),
     "student_search": (ST.student_search, ST.STUDENT_SEARCH_SQL),
     "delinquency_list": (FI.delinquency_list, FI.DELINQUENCY_LIST_SQL),
+    "cancellation_detection": (CA.cancellation_detection, CA.CANCELLATION_DETECTION_SQL),
+    "snapshot_as_of": (SN.snapshot_as_of, SN.SNAPSHOT_AS_OF_SQL),
 }
 
 
