@@ -41,20 +41,19 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, keys: lis
         spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*keys).parquet(path)
 
 
-def replace_slice(rows: DataFrame, path: str, keys: list[str]) -> bool:
+def replace_slice(rows: DataFrame, path: str, keys: list[str]) -> None:
     """Replace the stored rows of every key combination present in ``rows``.
 
-    An empty ``rows`` changes nothing (no partition is touched) and returns
-    False. Column order follows ``rows``; the key columns become the folder
-    layout.
+    One write job: dynamic partition overwrite only replaces partitions that
+    receive rows, so an empty ``rows`` changes nothing. New files are staged
+    and moved in at job commit, after every task has read its input, so the
+    rows may be computed from the slices they replace. Column order follows
+    ``rows``; the key columns become the folder layout.
     """
-    if rows.isEmpty():
-        return False
     (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*keys)
          .parquet(path))
-    return True
 
 
 def append_rows(rows: DataFrame, path: str, keys: list[str]) -> None:

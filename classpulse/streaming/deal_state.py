@@ -30,20 +30,21 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str,
     cols = list(struct_type("leads").names)
     stored_schema = struct_type("leads").add("bucket", T.IntegerType())
     newest = latest_per_key(batch.select(*cols), ["deal_id"], "date").select(*cols, _bucket(buckets))
-    newest = newest.checkpoint()
-    touched = newest.select("bucket").distinct()
+    newest = newest.persist()
+    touched = [r[0] for r in newest.select("bucket").distinct().collect()]
     stored = read_stored(spark, state_path, stored_schema)
-    old = stored.join(F.broadcast(touched), "bucket", "left_semi").select(*cols, "bucket")
+    old = stored.filter(F.col("bucket").isin(touched)).select(*cols, "bucket")
     merged = latest_per_key(old.unionByName(newest), ["deal_id"], "date")
-    replace_slice(merged.checkpoint(), state_path, ["bucket"])
+    # Replaying this batch after a failure gives the same buckets: the merge
+    # keeps the greatest date per deal, whatever state it starts from.
+    replace_slice(merged, state_path, ["bucket"])
+    newest.unpersist()
 
 
 def run_deal_state_stream(spark: SparkSession, source: str, state_path: str, checkpoint: str,
                           files_per_batch: int = 1, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Process every snapshot file available under ``source`` (trigger
     available-now), restartable from ``checkpoint``; returns the state table."""
-    from classpulse.session import shared_dir
-    shared_dir(spark)
     stream = (spark.readStream.schema(struct_type("leads"))
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
     q = (stream.writeStream

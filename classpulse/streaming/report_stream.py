@@ -19,7 +19,7 @@ GRID_SCHEMA = "file_id string, row_idx int, " + ", ".join(f"c{i} string" for i i
 
 
 def run_report_stream(spark: SparkSession, landing: str, store_path: str, ledger_path: str,
-                      checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                      checkpoint: str, files_per_batch: int = 8) -> DataFrame:
     """Ingest every grid file available under ``landing`` (trigger
     available-now) and return the stored exit events."""
     stream = (spark.readStream.schema(GRID_SCHEMA)
