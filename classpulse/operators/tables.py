@@ -32,7 +32,7 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     table not yet written reads as empty."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> None:
