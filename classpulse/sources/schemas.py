@@ -118,19 +118,20 @@ DECLARED: dict[str, list[tuple[str, str, str]]] = {
     ],
     "goals": [
         ("semester", "STRING", R), ("branch", "STRING", R), ("enrollment_goal", "INTEGER", N),
-        ("renewal_goal", "INTEGER", N),
+        ("current_enrollments", "INTEGER", N),
     ],
     "todos": [
-        ("task", "STRING", N), ("owner", "STRING", N), ("due_date", "DATE", N),
-        ("done", "BOOLEAN", N), ("branch", "STRING", N),
+        ("week", "DATE", R), ("branch", "STRING", R), ("manager", "STRING", N),
+        ("task", "STRING", N), ("due_date", "DATE", N), ("done", "BOOLEAN", N),
     ],
     "teacher_attendance": [
-        ("date", "DATE", R), ("teacher", "STRING", N), ("branch", "STRING", N),
-        ("present", "BOOLEAN", N), ("note", "STRING", N),
+        ("date", "DATE", R), ("branch", "STRING", R), ("teacher", "STRING", R),
+        ("classes_missed", "INTEGER", N), ("late_arrivals", "INTEGER", N),
+        ("trainings_attended", "INTEGER", N),
     ],
     "nps": [
-        ("date", "DATE", R), ("branch", "STRING", N), ("score", "INTEGER", N),
-        ("comment", "STRING", N),
+        ("date", "DATE", R), ("branch", "STRING", R), ("teacher", "STRING", N),
+        ("score", "FLOAT", N), ("responses", "INTEGER", N),
     ],
 }
 
