@@ -14,7 +14,7 @@ from classpulse.functions.stages import word_stage
 from classpulse.operators.lookup import first_source_wins
 from classpulse.operators.snapshots import latest_per_key, rank_dates, recent_dates
 from classpulse.operators.tables import read_stored, replace_slice
-from classpulse.session import work_path
+from classpulse.session import tables_path
 from classpulse.sources.schemas import struct_type
 from classpulse.sources.tables import Tables
 
@@ -59,7 +59,7 @@ def cancellation_detection(spark: SparkSession, root: str, today=TODAY,
     """Detect the day's cancellations, replace the run-date slice of the
     cancellations table and return the stored slice."""
     t = Tables(spark, root)
-    target = table or work_path(spark, "tables", "cancellations")
+    target = table or tables_path(spark, root, "cancellations")
     rows = detect_cancellations(t.students, t.diary_checks, t.attendance, t.grades, today)
     schema = struct_type("cancellations")
     replace_slice(rows.select(*schema.names), target, ["run_date"])

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from classpulse.operators.tables import read_stored, table_exists
 from classpulse.plans import cancellations, crm, renewal, retention
-from classpulse.session import work_path
+from classpulse.session import tables_path
 from classpulse.sources.schemas import struct_type
 
 LOG_SCHEMA = T.StructType([
@@ -49,7 +49,7 @@ def daily_load_run(spark: SparkSession, root: str, today="2026-07-01",
                    tables: str | None = None) -> DataFrame:
     """The day's loads: CRM deals into the deal snapshot table, the funnel
     stage map, and the cancellations found in the student snapshots."""
-    base = tables or work_path(spark, "tables")
+    base = tables or tables_path(spark, root, "daily")
     log: list = []
     _run(log, "crm_deals", f"{base}/leads",
          lambda: crm.crm_daily_load(spark, root, today, f"{base}/leads").count())
@@ -88,9 +88,9 @@ def milestone_run(spark: SparkSession, root: str, today="2026-06-30", retry_days
     re-checked.
     """
     day = dt.date.fromisoformat(today) if isinstance(today, str) else today
-    hist = history_path or work_path(spark, "tables", "retention_history")
-    bpath = baseline_path or work_path(spark, "tables", "renewal_baseline")
-    spath = status_path or work_path(spark, "tables", "renewal_status")
+    hist = history_path or tables_path(spark, root, "retention_history")
+    bpath = baseline_path or tables_path(spark, root, "renewal_baseline")
+    spath = status_path or tables_path(spark, root, "renewal_status")
     log: list = []
 
     stored = read_stored(spark, hist, struct_type("retention_history"))

@@ -8,6 +8,7 @@ setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -57,6 +58,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "classpulse", *parts])
 
 
+def tables_path(spark: SparkSession, root: str, name: str) -> str:
+    """Default location of a table this library maintains for the data under
+    ``root``: one folder per source root, so tables derived from different
+    roots never mix."""
+    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return work_path(spark, "tables", key, name)
+
+
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder (one per run)."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
