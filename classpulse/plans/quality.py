@@ -15,8 +15,9 @@ from classpulse.functions import constants as K
 from classpulse.functions.dates import semester_in_text
 from classpulse.functions.numbers import count_when, pct, ratio
 from classpulse.functions.stages import class_code, sql_stage, word_stage
-from classpulse.functions.text import contains_ci, non_blank
-from classpulse.operators.snapshots import latest_snapshot
+from classpulse.functions.text import contains_ci
+from classpulse.plans.milestones import (branch_name, class_frame, current_students,
+                                         day_as_of, exits_at, milestone_frame, teacher_frame)
 from classpulse.sources.tables import Tables
 
 SEMESTER = "2026.1"
@@ -24,12 +25,9 @@ START = "2026-02-01"
 END = "2026-06-30"
 
 
-def branch_name(code_col) -> F.Column:
-    """Report branch code as branch name; unknown codes pass through."""
-    out = code_col
-    for code, name in reversed(list(K.BRANCH_CODES.items())):
-        out = F.when(code_col == F.lit(code), F.lit(name)).otherwise(out)
-    return out
+def window(spark: SparkSession, semester=SEMESTER, start=START, end=END) -> DataFrame:
+    """The semester window as a one-milestone frame."""
+    return milestone_frame(spark, [(semester, "window", start, end)])
 
 
 def exits(exit_events: DataFrame, semester=SEMESTER, start=START, end=END,
@@ -43,32 +41,24 @@ def exits(exit_events: DataFrame, semester=SEMESTER, start=START, end=END,
     return rows
 
 
-def class_attendance(attendance: DataFrame, upto) -> DataFrame:
-    """Attendance rows of the latest attendance day on or before ``upto``."""
-    return latest_snapshot(attendance, "date", upto)
-
-
 # ---------------------------------------------------------------- by stage
 
-def retention_by_stage_of(students, attendance, exit_rows, end=END) -> DataFrame:
-    snap = students.filter(F.col("date") <= F.lit(end)).select(F.max("date")).scalar()
-    current = students.filter(F.col("date") == snap).select("student_id", "branch").distinct()
-    att = class_attendance(attendance.select("date", "student_id", "branch", "class_name"), end)
-    student_stage = att.groupBy("student_id", "branch").agg(
-        sql_stage(F.max("class_name")).alias("stage"))
-    cs = current.join(student_stage, ["student_id", "branch"], "left") \
-        .withColumn("stage", F.coalesce("stage", F.lit(K.UNKNOWN_STAGE)))
-    churn = exit_rows.filter(F.col("is_real_churn")) \
-        .groupBy(sql_stage("class_name").alias("stage")).agg(F.count(F.lit(1)).alias("churn"))
+def stage_retention(milestones, students, attendance, exit_events) -> DataFrame:
+    """Per milestone and known stage: current students, real exits of the
+    window by the stage of their class, the reconstructed start and retention."""
+    cs = current_students(milestones, students, attendance)
+    snap = day_as_of(milestones, students, "_snap")
+    churn = exits_at(milestones, exit_events).filter(F.col("is_real_churn")) \
+        .groupBy("ms_id", sql_stage("class_name").alias("stage")).agg(F.count(F.lit(1)).alias("churn"))
     per_stage = cs.filter(F.col("stage") != F.lit(K.UNKNOWN_STAGE)) \
-        .groupBy("stage").agg(F.countDistinct("student_id").alias("quant_atual"))
-    j = per_stage.join(churn, "stage", "left") \
+        .groupBy("ms_id", "stage").agg(F.countDistinct("student_id").alias("quant_atual"))
+    j = per_stage.join(churn, ["ms_id", "stage"], "left").join(snap, "ms_id") \
         .withColumn("real_churn", F.coalesce("churn", F.lit(0)).cast("bigint"))
     return j.select(
-        "stage", "quant_atual", (F.col("quant_atual") + F.col("real_churn")).alias("quant_anterior"),
-        "real_churn",
+        "ms_id", "stage", "quant_atual",
+        (F.col("quant_atual") + F.col("real_churn")).alias("quant_anterior"), "real_churn",
         pct("quant_atual", F.col("quant_atual") + F.col("real_churn")).alias("retention_pct"),
-        F.lit(snap).alias("snap_date"))
+        F.col("_snap").alias("snap_date"))
 
 
 def retention_by_stage(spark: SparkSession, root: str, semester=SEMESTER, start=START,
@@ -76,39 +66,23 @@ def retention_by_stage(spark: SparkSession, root: str, semester=SEMESTER, start=
     """Current students per course stage, the reconstructed starting count
     (current plus real exits) and retention percent."""
     t = Tables(spark, root)
-    return retention_by_stage_of(t.students, t.attendance,
-                                 exits(t.exit_events, semester, start, end), end)
+    return stage_retention(window(spark, semester, start, end), t.students, t.attendance,
+                           t.exit_events).drop("ms_id")
 
 
 # ---------------------------------------------------------------- by class
 
-def _class_frame(grades, attendance, diary_checks, end):
-    g = grades.filter(F.col("date") <= F.lit(end)) \
-        .select("class_id", "class_name", "branch", "student_id", "date")
-    lg = g.groupBy("class_id", "class_name", "branch", sql_stage("class_name").alias("stage")) \
-        .agg(F.max("date").alias("grade_date"))
-    class_days = lg.select("class_id", "branch", F.col("grade_date").alias("date")).distinct()
-    cs = g.join(class_days, ["class_id", "branch", "date"]) \
-        .groupBy("class_id", "branch").agg(F.countDistinct("student_id").alias("student_count"))
-    cf = class_attendance(attendance.select("date", "class_id", "branch", "pct_presence"), end) \
-        .groupBy("class_id", "branch").agg(F.round(F.avg("pct_presence"), 1).alias("avg_freq"))
-    ct = diary_checks.filter(F.col("date") <= F.lit(end)) \
-        .groupBy("class_id", "branch").agg(F.max("professor").alias("teacher"))
-    return (lg.join(cs, ["class_id", "branch"], "left")
-              .join(cf, ["class_id", "branch"], "left")
-              .join(ct, ["class_id", "branch"], "left"))
-
-
-def quality_by_class_of(grades, attendance, diary_checks, exit_rows, end=END) -> DataFrame:
-    base = _class_frame(grades, attendance, diary_checks, end) \
-        .withColumn("class_code", class_code("class_name"))
-    cc = exit_rows.groupBy(class_code("class_name").alias("class_code"),
-                           branch_name(F.col("branch")).alias("branch")).agg(
+def class_quality(milestones, grades, attendance, diary_checks, exit_events) -> DataFrame:
+    base = class_frame(milestones, grades, attendance, diary_checks)
+    cc = exits_at(milestones, exit_events).groupBy(
+        "ms_id", class_code("class_name").alias("class_code"),
+        branch_name(F.col("branch")).alias("branch")).agg(
         F.count(F.lit(1)).alias("total_cancels"),
         count_when(F.col("is_real_churn")).alias("real_churn"))
-    j = base.join(cc, ["class_code", "branch"], "left")
+    j = base.join(cc, ["ms_id", "class_code", "branch"], "left")
     return j.select(
-        "class_name", "stage", "branch", F.coalesce("teacher", F.lit("")).alias("teacher"),
+        "ms_id", "class_name", "stage", "branch",
+        F.coalesce("teacher", F.lit("")).alias("teacher"),
         F.coalesce("student_count", F.lit(0)).cast("bigint").alias("student_count"), "avg_freq",
         F.coalesce("total_cancels", F.lit(0)).cast("bigint").alias("total_cancels"),
         F.coalesce("real_churn", F.lit(0)).cast("bigint").alias("real_churn"))
@@ -119,47 +93,19 @@ def quality_by_class(spark: SparkSession, root: str, semester=SEMESTER, start=ST
     """Per class: stage, teacher, students at the latest grade snapshot,
     average attendance and exits in the window."""
     t = Tables(spark, root)
-    return quality_by_class_of(t.grades, t.attendance, t.diary_checks,
-                               exits(t.exit_events, semester, start, end), end)
+    return class_quality(window(spark, semester, start, end), t.grades, t.attendance,
+                         t.diary_checks, t.exit_events).drop("ms_id")
 
 
 # ---------------------------------------------------------------- by teacher
 
-def teacher_stats(grades, attendance, diary_checks, end=END) -> DataFrame:
-    """Per teacher: classes, distinct students over all grade rows of the
-    teacher's classes (any date), and attendance averaged over those grade
-    rows, so each class weighs by its grade-row count (a class without grade
-    rows weighs one).
-
-    The weighting is computed from per-class row counts instead of joining
-    every grade row to every teacher of the class, which keeps the shuffle
-    proportional to classes and distinct students, not to grade history.
-    """
-    tc = diary_checks.filter((F.col("date") <= F.lit(end)) & non_blank("professor")) \
-        .select(F.col("professor").alias("teacher"), "class_id", "branch").distinct()
-    la = class_attendance(attendance.select("date", "class_id", "branch", "pct_presence"), end) \
-        .groupBy("class_id", "branch").agg(F.avg("pct_presence").alias("class_pct"))
-    weights = grades.groupBy("class_id", "branch").agg(F.count(F.lit(1)).alias("grade_rows"))
-    roster = grades.select("class_id", "branch", "student_id").distinct()
-    w = F.coalesce(F.col("grade_rows"), F.lit(1))
-    per_class = tc.join(la, ["class_id", "branch"], "left").join(weights, ["class_id", "branch"],
-                                                                   "left")
-    stats = per_class.groupBy("teacher").agg(
-        F.countDistinct("class_id").alias("class_count"),
-        F.round(F.sum(F.col("class_pct") * w) / F.sum(F.when(F.col("class_pct").isNotNull(), w)), 1)
-        .alias("avg_freq"))
-    students = tc.join(roster, ["class_id", "branch"]).groupBy("teacher") \
-        .agg(F.countDistinct("student_id").alias("student_count"))
-    return stats.join(students, "teacher", "left") \
-        .withColumn("student_count", F.coalesce("student_count", F.lit(0)).cast("bigint"))
-
-
-def quality_by_teacher_of(grades, attendance, diary_checks, exit_rows, end=END) -> DataFrame:
-    ts = teacher_stats(grades, attendance, diary_checks, end)
-    tcan = exit_rows.groupBy("teacher").agg(F.count(F.lit(1)).alias("total_cancels"),
-                                            count_when(F.col("is_real_churn")).alias("real_churn"))
-    j = ts.join(tcan, "teacher", "left")
-    return j.select("teacher", "class_count", "student_count", "avg_freq",
+def teacher_quality(milestones, grades, attendance, diary_checks, exit_events) -> DataFrame:
+    ts = teacher_frame(milestones, grades, attendance, diary_checks)
+    tcan = exits_at(milestones, exit_events).groupBy("ms_id", "teacher").agg(
+        F.count(F.lit(1)).alias("total_cancels"),
+        count_when(F.col("is_real_churn")).alias("real_churn"))
+    j = ts.join(tcan, ["ms_id", "teacher"], "left")
+    return j.select("ms_id", "teacher", "class_count", "student_count", "avg_freq",
                     F.coalesce("total_cancels", F.lit(0)).cast("bigint").alias("total_cancels"),
                     F.coalesce("real_churn", F.lit(0)).cast("bigint").alias("real_churn"))
 
@@ -168,8 +114,8 @@ def quality_by_teacher(spark: SparkSession, root: str, semester=SEMESTER, start=
                        end=END) -> DataFrame:
     """Per teacher: classes, students, fan-out-weighted attendance and exits."""
     t = Tables(spark, root)
-    return quality_by_teacher_of(t.grades, t.attendance, t.diary_checks,
-                                 exits(t.exit_events, semester, start, end), end)
+    return teacher_quality(window(spark, semester, start, end), t.grades, t.attendance,
+                           t.diary_checks, t.exit_events).drop("ms_id")
 
 
 # ---------------------------------------------------------------- exits

@@ -37,7 +37,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str,
     merged = latest_per_key(old.unionByName(newest), ["deal_id"], "date")
     # Replaying this batch after a failure gives the same buckets: the merge
     # keeps the greatest date per deal, whatever state it starts from.
-    replace_slice(merged, state_path, ["bucket"])
+    replace_slice(merged.repartition("bucket"), state_path, ["bucket"])
     newest.unpersist()
 
 
