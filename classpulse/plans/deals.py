@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.functions import constants as K
@@ -55,15 +55,16 @@ def leads_by_responsible_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_tasks_by_user(spark: SparkSession, root: str) -> DataFrame:
-    """Late tasks per user at the latest task snapshot, with the grand total.
-    The total is a window over the aggregated rows (one per user)."""
+    """Late tasks per user at the latest task snapshot, with the grand total
+    (a one-row aggregate broadcast to every user row)."""
     rows = latest_snapshot(Tables(spark, root).tasks.select("date", "responsible", "days_late")) \
         .filter(non_blank("responsible"))
     agg = rows.groupBy("responsible").agg(
         F.count(F.lit(1)).alias("late_tasks"),
         F.round(F.avg("days_late"), 1).alias("avg_days_late"),
         F.max("days_late").alias("max_days_late"))
-    return agg.withColumn("total_all", F.sum("late_tasks").over(Window.partitionBy()).cast("bigint"))
+    total = agg.agg(F.sum("late_tasks").cast("bigint").alias("total_all"))
+    return agg.crossJoin(F.broadcast(total))
 
 
 def leads_monthly_6m(spark: SparkSession, root: str, today=TODAY) -> DataFrame:

@@ -150,13 +150,13 @@ def exit_summary(spark: SparkSession, root: str, semester=SEMESTER, start=START,
 def reason_share(spark: SparkSession, root: str, semester=SEMESTER, start=START, end=END,
                  branch: str | None = None) -> DataFrame:
     """Each reason's share of all exits and whether it is operational. The
-    share divides by a window total over the aggregated reasons."""
-    from pyspark.sql import Window
+    share divides by a one-row total broadcast to every reason."""
     e = exits(Tables(spark, root).exit_events, semester, start, end, branch)
     agg = e.groupBy("reason").agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
-    return agg.select("reason", "count", (F.col("count") / total * 100).alias("share_pct"),
-                      contains_ci("reason", K.CLASS_NOT_FORMED).alias("operational"))
+    total = agg.agg(F.sum("count").alias("_total"))
+    return agg.crossJoin(F.broadcast(total)).select(
+        "reason", "count", (F.col("count") / F.col("_total") * 100).alias("share_pct"),
+        contains_ci("reason", K.CLASS_NOT_FORMED).alias("operational"))
 
 
 def quality_kpis(spark: SparkSession, root: str, semester=SEMESTER, start=START,

@@ -99,14 +99,14 @@ def report_grid_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def report_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     """Parsed events per reason, most frequent first, with the real-exit count
-    over all reasons (a window over the aggregated reasons)."""
-    from pyspark.sql import Window
+    over all reasons (a one-row total broadcast to every reason)."""
     parsed = parse_grid(read_table(spark, root, "report_grid"))
     agg = parsed.groupBy("reason").agg(F.count(F.lit(1)).alias("count"),
                                        F.count_if(F.col("is_real_churn")).alias("_real"))
-    return agg.select("reason", "count", contains_ci("reason", K.CLASS_NOT_FORMED).alias("operational"),
-                      F.sum("_real").over(Window.partitionBy()).cast("bigint").alias("real_exits_all")) \
-        .orderBy(F.col("count").desc())
+    total = agg.agg(F.sum("_real").cast("bigint").alias("real_exits_all"))
+    return agg.crossJoin(F.broadcast(total)).select(
+        "reason", "count", contains_ci("reason", K.CLASS_NOT_FORMED).alias("operational"),
+        "real_exits_all").orderBy(F.col("count").desc())
 
 
 def file_events(parsed: DataFrame) -> DataFrame:
