@@ -199,7 +199,7 @@ def renewal_counts(spark: SparkSession, root: str, ending=ENDING, next_sem=NEXT,
                     .cast("bigint").alias("renewal_pct"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL twins (tests)
 
 RENEWAL_STATUS_SQL = """
 WITH bd AS (SELECT max(date) AS d FROM students WHERE date <= DATE '2025-12-01'),

@@ -43,4 +43,4 @@ def assert_same_rows(got, want, columns=None):
         only_want = list((cw - cg).elements())[:10]
         raise AssertionError(
             f"rows differ: {len(got)} vs {len(want)} rows\n columns={columns}\n"
-            f" only in result: {only_got}\n only in reference: {only_want}")
+            f" only in result: {only_got}\n only in SQL result: {only_want}")

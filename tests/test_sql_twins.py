@@ -1,4 +1,4 @@
-"""Each report equals its reference SQL run by DuckDB on the sample tables."""
+"""Each report equals its SQL twin run by DuckDB on the sample tables."""
 
 from __future__ import annotations
 
@@ -78,7 +78,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, spark, sf001, duck):
+def test_matches_sql_twin(name, spark, sf001, duck):
     job, sql = CASES[name]
     df = job(spark, sf001)
     got = spark_rows(df)
