@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.functions import constants as K
+from classpulse.functions.bands import diary_band
 from classpulse.functions.numbers import ratio
 from classpulse.functions.text import non_blank
 from classpulse.operators.snapshots import latest_snapshot
@@ -20,13 +21,6 @@ def _sums():
             F.sum("pending").cast("bigint").alias("pending")]
 
 
-def diary_band(pct_col) -> F.Column:
-    """'Em dia' at 100, 'Atenção' from 70, else 'Crítico'."""
-    return (F.when(pct_col == F.lit(100.0), F.lit("Em dia"))
-            .when(pct_col >= F.lit(70.0), F.lit("Atenção"))
-            .otherwise(F.lit("Crítico")))
-
-
 def diary_by_branch(spark: SparkSession, root: str) -> DataFrame:
     """Classes, lesson totals and mean completion per branch."""
     rows = latest_snapshot(Tables(spark, root).diary_checks.select(*_COLS))

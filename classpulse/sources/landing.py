@@ -9,6 +9,8 @@ zero).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CLASSES = "branch string, class_id bigint, name string, situation int"
 CLASS_DETAIL = (
@@ -47,3 +49,23 @@ LAYOUTS = {
 def read_landing(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one landed table with its declared layout (``fmt`` json or parquet)."""
     return spark.read.schema(LAYOUTS[name]).format(fmt).load(path)
+
+
+WRAPPERS = ["data", "items", "result", "classes"]
+
+
+def read_landing_json(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Landed JSON pages (one JSON value per line) as records of ``name``.
+
+    A line is either one record or a wrapper object holding the records in
+    ``data``, ``items``, ``result`` or ``classes``; both shapes may be mixed.
+    Lines reporting an ``error`` are dropped.
+    """
+    record = T._parse_datatype_string(LAYOUTS[name])
+    fields = list(record.fields) + [T.StructField("error", T.StringType())] \
+        + [T.StructField(w, T.ArrayType(record)) for w in WRAPPERS]
+    raw = spark.read.schema(T.StructType(fields)).json(path)
+    wrapped = F.coalesce(*[F.col(w) for w in WRAPPERS])
+    plain = raw.filter(wrapped.isNull() & F.col("error").isNull()).select(*record.names)
+    inner = raw.filter(wrapped.isNotNull()).select(F.explode(wrapped).alias("r")).select("r.*")
+    return plain.unionByName(inner)
