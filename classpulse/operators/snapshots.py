@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,10 +17,10 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str = "date",
                    drop_null_keys: bool = True) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 
-    Written as ``max(struct(order, rest...))`` per key, an aggregate with a
-    map-side partial step, so a hot key is collapsed before the shuffle
-    instead of being sorted in one task as a window would. Ties on ``order``
-    are broken by the remaining columns, which keeps the pick deterministic.
+    Written as ``row_number() == 1`` over the key ordered by ``order`` (then
+    every other column, descending, so ties are broken deterministically).
+    Spark plans this with a per-partition top-1 before the shuffle, so a hot
+    key sends one row per input partition instead of all of its rows.
     Select only the columns you need before calling this.
     """
     rest = [c for c in df.columns if c not in keys and c != order]
@@ -28,9 +28,9 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str = "date",
     if drop_null_keys:
         for k in keys:
             rows = rows.filter(F.col(k).isNotNull())
-    picked = rows.groupBy(*keys).agg(F.max(F.struct(order, *rest)).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in [order, *rest]]) \
-        .select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last(),
+                                          *[F.col(c).desc_nulls_last() for c in rest])
+    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def max_date(df: DataFrame, col: str = "date", upto: str | dt.date | None = None) -> Column:
@@ -71,5 +71,4 @@ def recent_dates(df: DataFrame, n: int, col: str = "date",
 
 def rank_dates(dates: DataFrame) -> DataFrame:
     """Number distinct dates from the newest (1) down; input is small."""
-    from pyspark.sql import Window
     return dates.withColumn("rank", F.row_number().over(Window.orderBy(F.col("date").desc())))
