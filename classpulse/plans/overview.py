@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.functions import constants as K
-from classpulse.functions.dates import in_period, semester_of_period
+from classpulse.functions.dates import in_period, month_label, semester_of_period
 from classpulse.functions.numbers import count_when, ratio, round_half_up
 from classpulse.functions.text import non_blank
 from classpulse.operators.snapshots import latest_per_key
@@ -30,69 +30,132 @@ def _branch(df: DataFrame, branch: str | None, col: str = "branch") -> DataFrame
     return df if not branch or branch == "all" else df.filter(F.col(col) == F.lit(branch))
 
 
-def overview_academic(spark: SparkSession, root: str, period=PERIOD,
-                      branch: str | None = None) -> DataFrame:
-    """Students active in the month and how many are at risk by grade (< 7,
-    format A) or by attendance (< 70%), from each table's latest row per
-    student within the month."""
-    t = Tables(spark, root)
-    students = _branch(t.students, branch).filter(in_period("date", period)) \
-        .select("student_id").distinct()
+def _in_periods(c: str, periods: list[str]):
+    cond = F.lit(False)
+    for p in periods:
+        cond = cond | in_period(c, p)
+    return cond
+
+
+def _month(c: str):
+    return month_label(c).alias("period")
+
+
+def _semester_of_date(c: str):
+    """yyyy.1 for months 1-6 of the date, yyyy.2 otherwise."""
+    d = F.col(c)
+    return F.concat(F.year(d).cast("string"),
+                    F.when(F.month(d) <= 6, F.lit(".1")).otherwise(F.lit(".2")))
+
+
+def academic_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
+    students = _branch(t.students, branch).filter(_in_periods("date", periods)) \
+        .select(_month("date"), "student_id").distinct()
     grades = latest_per_key(
-        _branch(t.grades, branch).filter(in_period("date", period))
-        .select("student_id", "date", "grade_format", "overall_average"), ["student_id"])
+        _branch(t.grades, branch).filter(_in_periods("date", periods))
+        .select(_month("date"), "student_id", "date", "grade_format", "overall_average"),
+        ["period", "student_id"])
     att = latest_per_key(
-        _branch(t.attendance, branch).filter(in_period("date", period))
-        .select("student_id", "date", "pct_presence"), ["student_id"])
-    j = students.join(grades, "student_id", "left").join(att, "student_id", "left")
-    return j.agg(
+        _branch(t.attendance, branch).filter(_in_periods("date", periods))
+        .select(_month("date"), "student_id", "date", "pct_presence"), ["period", "student_id"])
+    j = students.join(grades, ["period", "student_id"], "left") \
+        .join(att, ["period", "student_id"], "left")
+    return j.groupBy("period").agg(
         F.count(F.lit(1)).alias("total_students"),
         count_when((F.col("grade_format") == F.lit("A")) & (F.col("overall_average") < 7))
         .alias("at_risk_grade"),
         count_when(F.col("pct_presence") < 70).alias("at_risk_attendance"))
 
 
+def financial_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
+    f = _branch(t.financials, branch).filter(_in_periods("date", periods))
+    return f.groupBy(_month("date")).agg(
+        F.countDistinct("student_id").alias("defaulting_students"),
+        F.round(F.sum("value"), 2).alias("total_overdue"))
+
+
+def lessons_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
+    d = _branch(t.diary_checks, branch).filter(_in_periods("date", periods))
+    return d.groupBy(_month("date")).agg(
+        F.sum("total_lessons").cast("bigint").alias("total_lessons"),
+        F.sum("completed").cast("bigint").alias("completed"),
+        F.sum("pending").cast("bigint").alias("pending"))
+
+
+def new_leads_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
+    leads = _branch(t.leads, branch, "unit_interest")
+    return leads.filter(_in_periods("created_at", periods)).groupBy(_month("created_at")) \
+        .agg(F.count(F.lit(1)).alias("new_leads"))
+
+
+def conversions_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
+    leads = _branch(t.leads, branch, "unit_interest")
+    return leads.filter((F.col("status") == F.lit(K.WON)) & _in_periods("closed_at", periods)) \
+        .groupBy(_month("closed_at")).agg(F.count(F.lit(1)).alias("conversions"))
+
+
+def exits_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
+    e = _branch(t.exit_events, branch)
+    e = e.filter(_in_periods("event_date", periods)
+                 & (F.col("semester") == _semester_of_date("event_date")))
+    return e.groupBy(_month("event_date")).agg(
+        F.count(F.lit(1)).alias("total_cancels"),
+        count_when(F.col("is_real_churn")).alias("real_churn"))
+
+
+def _periods(spark: SparkSession, periods: list[str]) -> DataFrame:
+    return spark.createDataFrame([(p,) for p in dict.fromkeys(periods)], "period string")
+
+
+def overview_academic(spark: SparkSession, root: str, period=PERIOD,
+                      branch: str | None = None) -> DataFrame:
+    """Students active in the month and how many are at risk by grade (< 7,
+    format A) or by attendance (< 70%), from each table's latest row per
+    student within the month."""
+    part = academic_by_period(Tables(spark, root), [period], branch)
+    row = _periods(spark, [period]).join(part, "period", "left").drop("period")
+    return row.select(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in row.columns])
+
+
 def overview_financial(spark: SparkSession, root: str, period=PERIOD,
                        branch: str | None = None) -> DataFrame:
     """Students with overdue installments and the overdue amount summed over the
     month's daily receivable snapshots."""
-    f = _branch(Tables(spark, root).financials, branch).filter(in_period("date", period))
-    return f.agg(F.countDistinct("student_id").alias("defaulting_students"),
-                 F.round(F.sum("value"), 2).alias("total_overdue"))
+    part = financial_by_period(Tables(spark, root), [period], branch)
+    row = _periods(spark, [period]).join(part, "period", "left").drop("period")
+    return row.select(F.coalesce("defaulting_students", F.lit(0)).cast("bigint")
+                      .alias("defaulting_students"), "total_overdue")
 
 
 def overview_lessons(spark: SparkSession, root: str, period=PERIOD,
                      branch: str | None = None) -> DataFrame:
     """Lesson totals summed over the month's daily diary snapshots."""
-    d = _branch(Tables(spark, root).diary_checks, branch).filter(in_period("date", period))
-    return d.agg(F.sum("total_lessons").cast("bigint").alias("total_lessons"),
-                 F.sum("completed").cast("bigint").alias("completed"),
-                 F.sum("pending").cast("bigint").alias("pending"))
+    part = lessons_by_period(Tables(spark, root), [period], branch)
+    return _periods(spark, [period]).join(part, "period", "left").drop("period")
 
 
 def new_leads_in_month(spark: SparkSession, root: str, period=PERIOD,
                        branch: str | None = None) -> DataFrame:
     """Deal snapshot rows whose deal was created in the month."""
-    leads = _branch(Tables(spark, root).leads, branch, "unit_interest")
-    return leads.filter(in_period("created_at", period)).agg(F.count(F.lit(1)).alias("cnt"))
+    part = new_leads_by_period(Tables(spark, root), [period], branch)
+    row = _periods(spark, [period]).join(part, "period", "left")
+    return row.select(F.coalesce("new_leads", F.lit(0)).cast("bigint").alias("cnt"))
 
 
 def conversions_in_month(spark: SparkSession, root: str, period=PERIOD,
                          branch: str | None = None) -> DataFrame:
     """Won deal snapshot rows whose deal closed in the month."""
-    leads = _branch(Tables(spark, root).leads, branch, "unit_interest")
-    return leads.filter((F.col("status") == F.lit(K.WON)) & in_period("closed_at", period)) \
-        .agg(F.count(F.lit(1)).alias("cnt"))
+    part = conversions_by_period(Tables(spark, root), [period], branch)
+    row = _periods(spark, [period]).join(part, "period", "left")
+    return row.select(F.coalesce("conversions", F.lit(0)).cast("bigint").alias("cnt"))
 
 
 def exits_in_month(spark: SparkSession, root: str, period=PERIOD,
                    branch: str | None = None) -> DataFrame:
     """Report exit events of the month within its semester, and the real ones."""
-    e = _branch(Tables(spark, root).exit_events, branch)
-    e = e.filter((F.col("semester") == F.lit(semester_of_period(period)))
-                 & in_period("event_date", period))
-    return e.agg(F.count(F.lit(1)).alias("total_cancels"),
-                 count_when(F.col("is_real_churn")).alias("real_churn"))
+    part = exits_by_period(Tables(spark, root), [period], branch)
+    row = _periods(spark, [period]).join(part, "period", "left").drop("period")
+    return row.select(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in row.columns])
 
 
 SCORECARD_COLUMNS = [
@@ -103,24 +166,20 @@ SCORECARD_COLUMNS = [
 ]
 
 
-def overview_scorecard(spark: SparkSession, root: str, period=PERIOD,
-                       branch: str | None = None) -> DataFrame:
-    """One-row scorecard of the month with rounded percentages.
+def scorecards(spark: SparkSession, root: str, periods: list[str],
+               branch: str | None = None) -> DataFrame:
+    """One scorecard row per month in ``periods`` (column ``period`` first).
 
-    The six inputs are one-row aggregates; they are combined by broadcast
-    cross joins of single rows, which costs nothing beyond the six scans.
+    Each input table is scanned once for all months; the six per-month
+    aggregates are joined on the month, which has one row per month.
     """
-    parts = [
-        overview_academic(spark, root, period, branch),
-        overview_financial(spark, root, period, branch),
-        overview_lessons(spark, root, period, branch),
-        new_leads_in_month(spark, root, period, branch).withColumnRenamed("cnt", "new_leads"),
-        conversions_in_month(spark, root, period, branch).withColumnRenamed("cnt", "conversions"),
-        exits_in_month(spark, root, period, branch),
-    ]
-    row = parts[0]
-    for p in parts[1:]:
-        row = row.crossJoin(F.broadcast(p))
+    t = Tables(spark, root)
+    row = _periods(spark, periods)
+    for part in (academic_by_period(t, periods, branch), financial_by_period(t, periods, branch),
+                 lessons_by_period(t, periods, branch), new_leads_by_period(t, periods, branch),
+                 conversions_by_period(t, periods, branch), exits_by_period(t, periods, branch)):
+        row = row.join(part, "period", "left")
+
     def z(c):
         return F.coalesce(F.col(c), F.lit(0))
 
@@ -131,6 +190,7 @@ def overview_scorecard(spark: SparkSession, root: str, period=PERIOD,
 
     lessons = z("total_lessons")
     return row.select(
+        "period",
         z("total_students").cast("bigint").alias("total_students"),
         z("at_risk_grade").cast("bigint").alias("at_risk_grade"),
         share("at_risk_grade").cast("bigint").alias("pct_at_risk_grade"),
@@ -155,18 +215,23 @@ def overview_scorecard(spark: SparkSession, root: str, period=PERIOD,
     )
 
 
-def _long(card: DataFrame, value_name: str) -> DataFrame:
-    wide = card.select(*[F.col(c).cast("double").alias(c) for c in SCORECARD_COLUMNS])
-    return wide.unpivot([], SCORECARD_COLUMNS, "metric", value_name)
+def overview_scorecard(spark: SparkSession, root: str, period=PERIOD,
+                       branch: str | None = None) -> DataFrame:
+    """One-row scorecard of the month with rounded percentages."""
+    return scorecards(spark, root, [period], branch).drop("period")
 
 
 def period_comparison(spark: SparkSession, root: str, period=PERIOD, compare=COMPARE,
                       branch: str | None = None) -> DataFrame:
     """Every scorecard figure of a month beside another month's, with the
-    rounded percent change (null when the compared figure is 0)."""
-    a = _long(overview_scorecard(spark, root, period, branch), "value")
-    b = _long(overview_scorecard(spark, root, compare, branch), "compare_value")
-    j = a.join(b, "metric")
+    rounded percent change (null when the compared figure is 0). Both months
+    come from one scorecard pass."""
+    cards = scorecards(spark, root, [period, compare], branch)
+    long = cards.select("period", *[F.col(c).cast("double").alias(c) for c in SCORECARD_COLUMNS]) \
+        .unpivot(["period"], SCORECARD_COLUMNS, "metric", "v")
+    j = long.groupBy("metric").agg(
+        F.max(F.when(F.col("period") == period, F.col("v"))).alias("value"),
+        F.max(F.when(F.col("period") == compare, F.col("v"))).alias("compare_value"))
     change = F.when(F.col("compare_value") == 0, F.lit(None)).otherwise(
         round_half_up((F.col("value") - F.col("compare_value")) / F.col("compare_value") * 100))
     return j.select("metric", "value", "compare_value", change.cast("bigint").alias("change_pct"))
