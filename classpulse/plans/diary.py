@@ -39,11 +39,27 @@ def diary_by_teacher(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("band", diary_band(F.col("pct_complete")))
 
 
+def local_clock_text(ts: F.Column, tz: str) -> F.Column:
+    """dd/MM/yyyy HH:mm of an instant on the wall clock of ``tz``.
+
+    Built from epoch seconds so the text does not depend on the session's
+    time zone: the UTC-to-``tz`` shift gives local epoch seconds, whose day
+    and time of day are then spelled out.
+    """
+    local = F.unix_seconds(F.from_utc_timestamp(ts, tz))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(local / 86400).cast("int"))
+    sod = F.pmod(local, F.lit(86400))
+    hh = F.lpad(F.floor(sod / 3600).cast("string"), 2, "0")
+    mm = F.lpad(F.floor(F.pmod(sod, F.lit(3600)) / 60).cast("string"), 2, "0")
+    return F.when(ts.isNotNull(), F.concat(F.date_format(day, "dd/MM/yyyy"), F.lit(" "), hh,
+                                           F.lit(":"), mm))
+
+
 def last_update_local(spark: SparkSession, root: str, tz: str = K.SCHOOL_TZ) -> DataFrame:
     """Latest diary check time in the school's local time, dd/MM/yyyy HH:mm."""
     d = Tables(spark, root).diary_checks
-    return d.agg(F.date_format(F.from_utc_timestamp(F.max("run_timestamp"), tz),
-                               "dd/MM/yyyy HH:mm").alias("last_update"))
+    return d.agg(F.max("run_timestamp").alias("_t")) \
+        .select(local_clock_text(F.col("_t"), tz).alias("last_update"))
 
 
 def pending_diaries_by_branch(spark: SparkSession, root: str) -> DataFrame:

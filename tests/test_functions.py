@@ -67,3 +67,18 @@ def test_rounding(spark):
 def test_month_difference(spark):
     df = spark.createDataFrame([(dt.date(2026, 1, 31), dt.date(2025, 12, 1))], "a date, b date")
     assert df.select(months_between_dates("a", "b")).first()[0] == 1
+
+
+def test_local_clock_text_ignores_session_zone(spark):
+    from classpulse.plans.diary import local_clock_text
+    df = spark.createDataFrame([(dt.datetime(2026, 6, 30, 2, 5, tzinfo=dt.timezone.utc),), (None,)],
+                               "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        out = {}
+        for zone in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            out[zone] = [r[0] for r in df.select(local_clock_text(F.col("t"), "America/Recife")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out["UTC"] == out["Asia/Tokyo"] == ["29/06/2026 23:05", None]
