@@ -72,6 +72,7 @@ CASES = {
     "risk_counts": (ST.risk_counts, ST.RISK_COUNTS_SQL),
     "student_search": (ST.student_search, ST.STUDENT_SEARCH_SQL),
     "delinquency_list": (FI.delinquency_list, FI.DELINQUENCY_LIST_SQL),
+    "installment_late_fees": (FI.installment_late_fees, FI.INSTALLMENT_LATE_FEES_SQL),
     "cancellation_detection": (CA.cancellation_detection, CA.CANCELLATION_DETECTION_SQL),
     "snapshot_as_of": (SN.snapshot_as_of, SN.SNAPSHOT_AS_OF_SQL),
 }
