@@ -66,8 +66,7 @@ def parse_grid(grid: DataFrame, block_size: int = 100_000) -> DataFrame:
     stage = F.when(is_stage, F.struct(
         F.col("row_idx").alias("at"), _strip_label(F.col("_c0"), "Estágio:").alias("stage_full")))
     g = g.join(per_file, "file_id").filter(F.col("_cut").isNull() | (F.col("row_idx") < F.col("_cut")))
-    g = carry_forward(g, "file_id", "row_idx", header, "_hdr", block_size)
-    g = carry_forward(g, "file_id", "row_idx", stage, "_stg", block_size)
+    g = carry_forward(g, "file_id", "row_idx", {"_hdr": header, "_stg": stage}, block_size)
     data = g.filter(~is_class & ~is_stage & ~F.col("_c0").startswith("Matrículas:")
                     & (F.col("_c4") != F.lit("Tipo")) & F.col("_c4").isin(K.REPORT_EVENT_TYPES))
     stage_full = F.when(F.col("_stg.at") > F.coalesce(F.col("_hdr.at"), F.lit(-1)),

@@ -66,7 +66,7 @@ def test_carry_forward_matches_brute_force(spark):
     value = F.when(F.col("v").isNotNull(), F.struct(F.col("i").alias("at"), F.col("v").alias("v")))
     for block in (1, 4, 1000):
         got = {(r.f, r.i): (tuple(r.h) if r.h else None)
-               for r in carry_forward(df, "f", "i", value, "h", block).collect()}
+               for r in carry_forward(df, "f", "i", {"h": value}, block).collect()}
         assert got == _brute_fill(rows)
 
 
