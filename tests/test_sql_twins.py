@@ -27,6 +27,7 @@ CASES = {
     "commercial_filter_options": (C.commercial_filter_options, C.COMMERCIAL_FILTER_OPTIONS_SQL),
     "rep_score": (C.rep_score, C.REP_SCORE_SQL),
     "cohort_insight": (C.cohort_insight, C.COHORT_INSIGHT_SQL),
+    "commercial_monthly_bands": (C.commercial_monthly_bands, C.COMMERCIAL_MONTHLY_BANDS_SQL),
     "late_tasks_by_responsible": (C.late_tasks_by_responsible, C.LATE_TASKS_BY_RESPONSIBLE_SQL),
     "leads_summary_latest": (D.leads_summary_latest, D.LEADS_SUMMARY_LATEST_SQL),
     "leads_by_stage": (D.leads_by_stage, D.LEADS_BY_STAGE_SQL),
