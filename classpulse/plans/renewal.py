@@ -199,6 +199,28 @@ def renewal_counts(spark: SparkSession, root: str, ending=ENDING, next_sem=NEXT,
                     .cast("bigint").alias("renewal_pct"))
 
 
+def renewal_by_teacher(spark: SparkSession, root: str, ending=ENDING, next_sem=NEXT,
+                       milestone=MILESTONE, today=TODAY) -> DataFrame:
+    """Renewal statuses per teacher of the ending semester: each baseline
+    student counts for the teachers of the classes registered at the
+    baseline (a class's teacher is the greatest non-blank professor in the
+    class diaries of that semester), so follow-up can go through the teacher."""
+    t = Tables(spark, root)
+    base = baseline_rows(t.students, ending, next_sem, milestone)
+    status = status_rows(t.students, t.diary_checks, base, today) \
+        .select("student_id", "branch", "status")
+    regs = base.select("student_id", "branch", F.explode(F.split(
+        F.coalesce("registered_class_ids_at_baseline", F.lit("")), ",")).alias("class_id")) \
+        .select("student_id", "branch", F.trim("class_id").alias("class_id")) \
+        .filter(F.col("class_id") != "")
+    teachers = t.diary_checks.filter((F.col("semester") == F.lit(ending))
+                                     & F.col("professor").isNotNull() & (F.col("professor") != "")) \
+        .groupBy("class_id", "branch").agg(F.max("professor").alias("teacher"))
+    per = regs.join(teachers, ["class_id", "branch"]).join(status, ["student_id", "branch"]) \
+        .select("teacher", "student_id", "branch", "status").distinct()
+    return _counts(per, "teacher").withColumn("renewal_pct", pct("renovado", "total"))
+
+
 # ---------------------------------------------------------------- SQL twins (tests)
 
 RENEWAL_STATUS_SQL = """
@@ -266,3 +288,21 @@ QUALIFY row_number() OVER (PARTITION BY student_id, branch ORDER BY name DESC NU
 """
 
 RENEWAL_STATUS_CHECK_SQL = RENEWAL_STATUS_SQL
+
+RENEWAL_BY_TEACHER_SQL = f"""
+WITH bd AS (SELECT max(date) AS d FROM students WHERE date <= DATE '2025-12-01'),
+regs AS (SELECT DISTINCT student_id, branch,
+           trim(unnest(string_split(coalesce(registered_class_ids, ''), ','))) AS class_id
+         FROM students WHERE date = (SELECT d FROM bd)),
+t AS (SELECT class_id, branch, max(professor) AS teacher FROM diary_checks
+      WHERE semester = '2025.2' AND professor IS NOT NULL AND professor <> '' GROUP BY 1, 2),
+s AS ({RENEWAL_STATUS_SQL}),
+p AS (SELECT DISTINCT t.teacher, s.student_id, s.branch, s.status FROM regs
+      JOIN t ON t.class_id = regs.class_id AND t.branch = regs.branch
+      JOIN s ON s.student_id = regs.student_id AND s.branch = regs.branch WHERE regs.class_id <> '')
+SELECT teacher, count(*) FILTER (WHERE status = 'Renovado') AS renovado,
+  count(*) FILTER (WHERE status = 'Pendente') AS pendente,
+  count(*) FILTER (WHERE status = 'Cancelado') AS cancelado, count(*) AS total,
+  round(count(*) FILTER (WHERE status = 'Renovado')::DOUBLE / count(*) * 100, 1) AS renewal_pct
+FROM p GROUP BY teacher
+"""

@@ -68,6 +68,7 @@ CASES = {
     "renewal_detail": (RN.renewal_detail, RN.RENEWAL_DETAIL_SQL),
     "renewal_meta": (RN.renewal_meta, RN.RENEWAL_META_SQL),
     "renewal_counts": (RN.renewal_counts, RN.RENEWAL_COUNTS_SQL),
+    "renewal_by_teacher": (RN.renewal_by_teacher, RN.RENEWAL_BY_TEACHER_SQL),
     "student_360": (ST.student_360, ST.STUDENT_360_SQL),
     "student_risk": (ST.student_risk, ST.STUDENT_RISK_SQL),
     "risk_counts": (ST.risk_counts, ST.RISK_COUNTS_SQL),
