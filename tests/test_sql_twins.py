@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from classpulse.plans import commercial as C
+from classpulse.plans import crm as CR
 from classpulse.plans import deals as D
 from classpulse.plans import diary as Y
 from classpulse.plans import overview as O
@@ -75,6 +76,9 @@ CASES = {
     "student_search": (ST.student_search, ST.STUDENT_SEARCH_SQL),
     "delinquency_list": (FI.delinquency_list, FI.DELINQUENCY_LIST_SQL),
     "installment_late_fees": (FI.installment_late_fees, FI.INSTALLMENT_LATE_FEES_SQL),
+    "delinquency_kpis": (FI.delinquency_kpis, FI.DELINQUENCY_KPIS_SQL),
+    "collection_tracking_list": (FI.collection_tracking_list, FI.COLLECTION_TRACKING_LIST_SQL),
+    "stage_funnel_map": (CR.stage_funnel_map, CR.STAGE_FUNNEL_MAP_SQL),
     "cancellation_detection": (CA.cancellation_detection, CA.CANCELLATION_DETECTION_SQL),
     "snapshot_as_of": (SN.snapshot_as_of, SN.SNAPSHOT_AS_OF_SQL),
 }
