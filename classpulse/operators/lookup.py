@@ -22,11 +22,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def literal_table(spark, rows: list[tuple], schema: str) -> DataFrame:
-    """A small constant table (code lists, label maps), always broadcast."""
-    return F.broadcast(spark.createDataFrame(rows, schema))
-
-
 def first_source_wins(sources: list[DataFrame], keys: list[str]) -> DataFrame:
     """Union of lookup sources with identical columns; per key the row of the
     earliest source in the list is kept (a present blank value still wins).

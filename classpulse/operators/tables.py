@@ -9,8 +9,6 @@ slice in place and a rerun with the same rows leaves exactly one copy.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -54,12 +52,3 @@ def replace_slice(rows: DataFrame, path: str, keys: list[str]) -> None:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*keys)
          .parquet(path))
-
-
-def append_rows(rows: DataFrame, path: str, keys: list[str]) -> None:
-    rows.write.mode("append").partitionBy(*keys).parquet(path)
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts) if not parts[0].startswith(("hdfs:", "s3", "gs:", "abfs")) \
-        else "/".join(p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts))

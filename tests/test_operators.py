@@ -108,3 +108,17 @@ def test_bounded_broadcast_falls_back(spark):
     df = spark.range(10)
     assert bounded_broadcast(df, 5) is df
     assert bounded_broadcast(df, 50) is not df
+
+
+def test_ensure_table_creates_once(spark):
+    from classpulse.operators.tables import ensure_table, table_exists
+    from classpulse.sources.schemas import struct_type
+    path = fresh_work_path(spark, "ensure")
+    assert not table_exists(spark, path)
+    ensure_table(spark, path, struct_type("cancellations"), ["run_date"])
+    assert table_exists(spark, path)
+    replace_slice(spark.createDataFrame([(dt.date(2026, 6, 30), "HP", "1", "Ana", None, "", "", "?",
+                                          dt.date(2026, 6, 29), dt.date(2026, 6, 30))],
+                                        struct_type("cancellations")), path, ["run_date"])
+    ensure_table(spark, path, struct_type("cancellations"), ["run_date"])
+    assert read_stored(spark, path, struct_type("cancellations")).count() == 1
