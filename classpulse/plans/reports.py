@@ -55,9 +55,6 @@ def parse_grid(grid: DataFrame, block_size: int = 100_000) -> DataFrame:
     """One event row per data line of every report file in ``grid``."""
     g = grid.select("file_id", "row_idx", "c0", "c4", "c8", "c10", "c17", "c20", "c23", "c31",
                     "c40").withColumn("_c0", _cell("c0")).withColumn("_c4", _cell("c4"))
-    per_file = g.groupBy("file_id").agg(
-        F.max(F.when(F.col("row_idx") == 0, strip_ws(F.col("c8")))).alias("branch"),
-        F.min(F.when(F.col("_c0").startswith("Total Geral"), F.col("row_idx"))).alias("_cut"))
     is_class = F.col("_c0").startswith("Turma:")
     is_stage = F.col("_c0").startswith("Estágio:")
     header = F.when(is_class, F.struct(
@@ -65,8 +62,15 @@ def parse_grid(grid: DataFrame, block_size: int = 100_000) -> DataFrame:
         _strip_label(_cell("c23"), "Professor:").alias("teacher")))
     stage = F.when(is_stage, F.struct(
         F.col("row_idx").alias("at"), _strip_label(F.col("_c0"), "Estágio:").alias("stage_full")))
-    g = g.join(per_file, "file_id").filter(F.col("_cut").isNull() | (F.col("row_idx") < F.col("_cut")))
-    g = carry_forward(g, "file_id", "row_idx", {"_hdr": header, "_stg": stage}, block_size)
+    # The branch (row 0) and "a Total Geral row at or above" are carried down
+    # in the same pass as the section headers, so no per-file aggregate and
+    # join are needed.
+    branch = F.when(F.col("row_idx") == 0, F.struct(F.col("row_idx").alias("at"),
+                                                   strip_ws(F.col("c8")).alias("branch")))
+    total = F.when(F.col("_c0").startswith("Total Geral"), F.struct(F.col("row_idx").alias("at")))
+    g = carry_forward(g, "file_id", "row_idx",
+                      {"_hdr": header, "_stg": stage, "_br": branch, "_tot": total}, block_size)
+    g = g.filter(F.col("_tot").isNull()).withColumn("branch", F.col("_br.branch"))
     data = g.filter(~is_class & ~is_stage & ~F.col("_c0").startswith("Matrículas:")
                     & (F.col("_c4") != F.lit("Tipo")) & F.col("_c4").isin(K.REPORT_EVENT_TYPES))
     stage_full = F.when(F.col("_stg.at") > F.coalesce(F.col("_hdr.at"), F.lit(-1)),
