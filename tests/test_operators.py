@@ -122,3 +122,12 @@ def test_ensure_table_creates_once(spark):
                                         struct_type("cancellations")), path, ["run_date"])
     ensure_table(spark, path, struct_type("cancellations"), ["run_date"])
     assert read_stored(spark, path, struct_type("cancellations")).count() == 1
+
+
+def test_shared_dir_follows_the_session_setting(spark):
+    from classpulse.session import shared_dir, tables_path
+    setting = spark.conf.get("spark.checkpoint.dir")
+    assert shared_dir(spark) == setting
+    assert fresh_work_path(spark, "x").startswith(setting.rstrip("/") + "/classpulse/runs/")
+    assert tables_path(spark, "/a", "t") != tables_path(spark, "/b", "t")
+    assert tables_path(spark, "/a", "t") == tables_path(spark, "/a", "t")
