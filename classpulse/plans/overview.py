@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from classpulse.functions import constants as K
 from classpulse.functions.dates import in_period, month_label, semester_of_period
-from classpulse.functions.numbers import count_when, ratio, round_half_up
+from classpulse.functions.numbers import count_when, round_half_up
 from classpulse.functions.text import non_blank
 from classpulse.operators.snapshots import latest_per_key
 from classpulse.sources.tables import Tables
