@@ -20,14 +20,17 @@ def _three(x, hi: float, lo: float, labels=("good", "warning", "bad")) -> Column
 
 
 def retention_band(x) -> Column:
+    """Retention percent band: good from 90, warning from 75, else bad."""
     return _three(x, 90, 75)
 
 
 def attendance_band(x) -> Column:
+    """Attendance percent band: good from 85, warning from 70, else bad."""
     return _three(x, 85, 70)
 
 
 def conversion_band(x) -> Column:
+    """Conversion percent band: good from 20, warning from 10, else bad."""
     return _three(x, 20, 10)
 
 
@@ -45,4 +48,5 @@ def sale_time_band(days) -> Column:
 
 
 def weak_sample(leads) -> Column:
+    """True when a cohort month has fewer than 30 deals."""
     return col_(leads) < 30

@@ -11,6 +11,7 @@ from classpulse.functions.text import col_
 
 
 def to_date(d: str | dt.date) -> dt.date:
+    """A date from a date or ISO text."""
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
 
 

@@ -14,6 +14,7 @@ from classpulse.functions.text import col_
 
 
 def round_half_away(x: str | Column, digits: int = 1) -> Column:
+    """round(x, digits), half away from zero."""
     return F.round(col_(x), digits)
 
 
@@ -43,4 +44,5 @@ def count_when(cond: Column) -> Column:
 
 
 def nullif_zero(x: str | Column) -> Column:
+    """Null instead of a stored 0.0."""
     return F.nullif(col_(x), F.lit(0.0))

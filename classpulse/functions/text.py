@@ -12,6 +12,7 @@ from pyspark.sql.functions import pandas_udf
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

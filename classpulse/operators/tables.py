@@ -21,6 +21,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when something is stored at ``path``."""
     return _exists(spark, path)
 
 

@@ -29,6 +29,7 @@ def _latest_names(df: DataFrame, today, name_col: str, extra: list[str]) -> Data
 
 
 def detect_cancellations(students, diary_checks, attendance, grades, today=TODAY) -> DataFrame:
+    """Cancellation rows of ``today`` from the two latest student snapshots, enriched with class, teacher and stage."""
     days = rank_dates(recent_dates(students, 2, "date", today))
     curr = days.filter(F.col("rank") == 1).select("date").withColumnRenamed("date", "curr")
     prev = days.filter(F.col("rank") == 2).select("date").withColumnRenamed("date", "prev")

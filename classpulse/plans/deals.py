@@ -78,6 +78,7 @@ def leads_monthly_6m(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
 
 
 def deal_latest_state_of(leads: DataFrame) -> DataFrame:
+    """Each deal's row from its most recent snapshot."""
     return latest_per_key(leads, ["deal_id"], "date")
 
 

@@ -36,6 +36,7 @@ def _today(today) -> Column:
 
 
 def open_classes(classes: DataFrame, semester: str) -> DataFrame:
+    """Classes with situation 1 whose name contains the semester."""
     return classes.filter((F.col("situation") == 1)
                           & F.coalesce(F.col("name").contains(semester), F.lit(False)))
 

@@ -49,6 +49,7 @@ def _semester_of_date(c: str):
 
 
 def academic_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
+    """Students and at-risk counts per month in ``periods``."""
     students = _branch(t.students, branch).filter(_in_periods("date", periods)) \
         .select(_month("date"), "student_id").distinct()
     grades = latest_per_key(
@@ -68,6 +69,7 @@ def academic_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
 
 
 def financial_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
+    """Defaulting students and overdue amount per month in ``periods``."""
     f = _branch(t.financials, branch).filter(_in_periods("date", periods))
     return f.groupBy(_month("date")).agg(
         F.countDistinct("student_id").alias("defaulting_students"),
@@ -75,6 +77,7 @@ def financial_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame
 
 
 def lessons_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
+    """Diary lesson sums per month in ``periods``."""
     d = _branch(t.diary_checks, branch).filter(_in_periods("date", periods))
     return d.groupBy(_month("date")).agg(
         F.sum("total_lessons").cast("bigint").alias("total_lessons"),
@@ -83,18 +86,21 @@ def lessons_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
 
 
 def new_leads_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
+    """Deal snapshot rows created per month in ``periods``."""
     leads = _branch(t.leads, branch, "unit_interest")
     return leads.filter(_in_periods("created_at", periods)).groupBy(_month("created_at")) \
         .agg(F.count(F.lit(1)).alias("new_leads"))
 
 
 def conversions_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
+    """Won deal snapshot rows closed per month in ``periods``."""
     leads = _branch(t.leads, branch, "unit_interest")
     return leads.filter((F.col("status") == F.lit(K.WON)) & _in_periods("closed_at", periods)) \
         .groupBy(_month("closed_at")).agg(F.count(F.lit(1)).alias("conversions"))
 
 
 def exits_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
+    """Exit events per month in ``periods``, each within its month's semester."""
     e = _branch(t.exit_events, branch)
     e = e.filter(_in_periods("event_date", periods)
                  & (F.col("semester") == _semester_of_date("event_date")))
@@ -262,6 +268,7 @@ def top_reps_30d(spark: SparkSession, root: str, today=TODAY, k: int = 3) -> Dat
 
 
 def month_bounds_sql(period: str) -> str:
+    """SQL date range of a 'yyyy-MM' month."""
     y, m = (int(p) for p in period.split("-"))
     first = dt.date(y, m, 1)
     nxt = dt.date(y + (m == 12), m % 12 + 1, 1)

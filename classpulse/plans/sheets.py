@@ -21,6 +21,7 @@ DATED = {"teacher_attendance", "nps"}
 
 
 def sheet_rows(raw: DataFrame, name: str, today) -> DataFrame:
+    """Sheet rows projected to the declared table with defaults and load day."""
     schema = struct_type(name)
     cols = []
     for f in schema.fields:

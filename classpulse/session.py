@@ -29,6 +29,7 @@ SESSION_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "classpulse",
                   extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with this library's settings (UTC, adaptive execution, dynamic partition overwrite)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

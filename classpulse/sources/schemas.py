@@ -137,6 +137,7 @@ DECLARED: dict[str, list[tuple[str, str, str]]] = {
 
 
 def spark_type(type_name: str) -> T.DataType:
+    """Spark type of a declared column type."""
     return _TYPES[type_name.upper()]
 
 
@@ -148,4 +149,5 @@ def struct_type(name: str) -> T.StructType:
 
 
 def required_columns(name: str) -> list[str]:
+    """Columns of a declared table that must never hold nulls."""
     return [col for col, _, mode in DECLARED[name] if mode == R]

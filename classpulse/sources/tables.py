@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` under ``root`` as a DataFrame."""
     return spark.read.parquet(table_path(root, name))
 
 

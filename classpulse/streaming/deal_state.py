@@ -27,6 +27,7 @@ def _bucket(n: int):
 
 def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str,
                 buckets: int = STATE_BUCKETS) -> None:
+    """Merge one micro-batch into the state table, rewriting only the buckets it touches."""
     cols = list(struct_type("leads").names)
     stored_schema = struct_type("leads").add("bucket", T.IntegerType())
     newest = latest_per_key(batch.select(*cols), ["deal_id"], "date").select(*cols, _bucket(buckets))
