@@ -87,17 +87,45 @@ def deal_latest_state(spark: SparkSession, root: str) -> DataFrame:
     return deal_latest_state_of(Tables(spark, root).leads)
 
 
-def deal_reach_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+SKETCH_LG_K = 14
+
+
+def monthly_reach_sketches(leads: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One row per snapshot month with mergeable HyperLogLog sketches of the
+    deals and representatives seen (``deal_sketch``, ``rep_sketch``). Stored
+    once, they answer reach over any set of months without rescanning the
+    snapshots (``reach_over``)."""
+    def item(c: str):
+        # Sketches skip empty text, but an empty id is a value here: feed
+        # the sketch a 64-bit hash of every non-null id instead.
+        return F.when(F.col(c).isNotNull(), F.xxhash64(c))
+
+    return leads.groupBy(month_label("date").alias("month")).agg(
+        F.hll_sketch_agg(item("deal_id"), lg_k).alias("deal_sketch"),
+        F.hll_sketch_agg(item("responsible_id"), lg_k).alias("rep_sketch"))
+
+
+def reach_over(sketches: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """Approximate distinct deals and representatives over the given months
+    (all when None), merged from the monthly sketches; one row."""
+    rows = sketches if months is None else sketches.filter(F.col("month").isin(months))
+    return rows.agg(
+        F.hll_sketch_estimate(F.hll_union_agg("deal_sketch")).alias("deals"),
+        F.hll_sketch_estimate(F.hll_union_agg("rep_sketch")).alias("reps"))
+
+
+def deal_reach_approx(spark: SparkSession, root: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Approximate distinct deals and representatives per snapshot month.
 
-    HyperLogLog++ sketches merge map-side, so the cost stays one pass with a
-    tiny shuffle however long the history; ``rsd`` is the relative standard
-    error (0.01 keeps estimates well inside 5%).
+    Each month keeps a HyperLogLog sketch (lg_k 14: about 0.8% relative
+    standard error, well inside 5%); sketches merge map-side, so the cost is
+    one pass with a tiny shuffle however long the history, and the same
+    sketches give reach over longer ranges (``reach_over``).
     """
-    leads = Tables(spark, root).leads
-    return leads.groupBy(month_label("date").alias("month")).agg(
-        F.approx_count_distinct("deal_id", rsd).alias("deals"),
-        F.approx_count_distinct("responsible_id", rsd).alias("reps"))
+    sketches = monthly_reach_sketches(Tables(spark, root).leads, lg_k)
+    return sketches.select("month",
+                           F.hll_sketch_estimate("deal_sketch").alias("deals"),
+                           F.hll_sketch_estimate("rep_sketch").alias("reps"))
 
 
 LEADS_SUMMARY_LATEST_SQL = """

@@ -12,3 +12,15 @@ def test_reach_within_five_percent(spark, sf001, duck):
     for m, (d, r) in exact.items():
         assert abs(got[m][0] - d) <= 0.05 * d
         assert abs(got[m][1] - r) <= 0.05 * r
+
+
+def test_merged_sketches_cover_a_quarter(spark, sf001, duck):
+    from classpulse.plans.deals import monthly_reach_sketches, reach_over
+    from classpulse.sources.tables import Tables
+    months = ["2026-04", "2026-05", "2026-06"]
+    sketches = monthly_reach_sketches(Tables(spark, sf001).leads)
+    got = reach_over(sketches, months).first()
+    d, r = duck.execute(
+        "SELECT count(DISTINCT deal_id), count(DISTINCT responsible_id) FROM leads "
+        "WHERE strftime(date, '%Y-%m') IN ('2026-04', '2026-05', '2026-06')").fetchall()[0]
+    assert abs(got.deals - d) <= 0.05 * d and abs(got.reps - r) <= 0.05 * r
