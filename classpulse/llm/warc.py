@@ -170,7 +170,7 @@ def convert_archives(archives: DataFrame, path: str, least_revisit_bytes: int =
 
 def warc_records(store: pafs.FileSystem, file: str) -> Iterator[tuple[bytes, bytes]]:
     """(header, block) of every record of a WARC file, one gzip member each."""
-    with store.open_input_stream(file) as held:
+    with store.open_input_stream(file, compression=None) as held:
         more = held.read(READ_BYTES)
         while more:
             member, parts = zlib.decompressobj(31), []
