@@ -47,14 +47,21 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return up_to(_BASE), up_to(pow(_BASE, -1, 2**64))
 
 
+class Stretches:
+    """Hashes of any stretches data[start:end]; equal bytes give equal hashes."""
+
+    def __init__(self, data: np.ndarray):
+        power, self.inverse = _powers(1 << max(21, int(len(data)).bit_length()))
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUE[data] * power[:len(data)], out=self.total[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.total[ends] - self.total[starts]) * self.inverse[starts])
+
+
 def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of every stretch data[start:end]; equal bytes give equal hashes."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    power, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * power[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts])
+    """Hash of every stretch data[start:end]."""
+    return Stretches(data).hashes(starts, ends)
 
 
 def text_chunks(column: pa.Array | pa.ChunkedArray,
