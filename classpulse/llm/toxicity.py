@@ -8,8 +8,8 @@ them, the leak, stands for labels that no sentence explains. The weights are
 fitted to the document labels through that product, which moves the blame to
 the sentences that explain them.
 
-Words are runs of letters, lower-cased, and count once per sentence; sentences
-end at ``.``, ``!``, ``?``, a line break or with the text. A word's weight lies
+Words are runs of letters, lower-cased, and count once per sentence, and equal
+sentences count once per text; sentences end at ``.``, ``!``, ``?``, a line break or with the text. A word's weight lies
 in one of 2^BITS slots. The fit uses at most MAX_DOCS labelled documents, those
 with the smallest hash of their id; scoring covers every text whole.
 
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from classpulse.llm.words import LETTERS, text_chunks, text_words, word_spans
+from classpulse.llm.words import LETTERS, mix, text_chunks, text_words, word_spans
 from classpulse.sources.tables import read_table
 
 BITS = 20
@@ -62,8 +62,18 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> Sentences:
     once[1:] = (np.diff(number[order]) > 0) | (np.diff(hashes[order].view(np.int64)) != 0)
     kept, first = order[once], np.flatnonzero(new)
     last = np.append(first[1:], len(starts))[:len(first)] - 1
-    return Sentences((hashes[kept] >> np.uint64(64 - BITS)).astype(np.int64), np.searchsorted(number[kept], np.arange(len(first))),
-                     text[first], np.stack([starts[first], ends[last]], 1) if len(first) else np.zeros((0, 2), np.int64))
+    if not len(first):
+        return Sentences(np.zeros(0, np.int64), np.zeros(0, np.int64), text[first], np.zeros((0, 2), np.int64))
+    # a sentence that a text repeats says nothing new
+    begins = np.searchsorted(number[kept], np.arange(len(first)))
+    same = np.add.reduceat(mix(hashes[kept]), begins)
+    order = np.lexsort((same, text[first]))
+    stays = np.ones(len(first), bool)
+    stays[order[1:]] = (np.diff(text[first][order]) > 0) | (np.diff(same[order].view(np.int64)) != 0)
+    words = np.repeat(stays, np.diff(np.append(begins, len(kept))))
+    size = np.diff(np.append(begins, len(kept)))[stays]
+    return Sentences((hashes[kept[words]] >> np.uint64(64 - BITS)).astype(np.int64), np.cumsum(size) - size,
+                     text[first][stays], np.stack([starts[first], ends[last]], 1)[stays])
 
 
 def logistic(x: np.ndarray | float) -> np.ndarray:
@@ -100,8 +110,9 @@ def fit(slots: np.ndarray, starts: np.ndarray, text: np.ndarray, labels: np.ndar
     clean = docs[used] - toxic + 1
     odds = np.log(toxic / (labels.sum() + 1)) - np.log(clean / (n - labels.sum() + 1))
     w = np.maximum(0, odds - 2 * np.sqrt(1 / toxic + 1 / clean))
-    bias, leak = -7.0, -5.0
-    seen, seen_bias, seen_leak = np.full(len(used), 1e-6), 1e-6, 1e-6
+    w[w > 0] += 3  # a sentence needs one such word to stand out from the low bias
+    bias, leak = -10.0, -5.0
+    seen, seen_bias, seen_leak = np.full(len(used), 1e-6), 1.0, 1e-6
     for _ in range(ROUNDS):
         p, rest = logistic(bias + np.bincount(owner, w[where], len(starts))), logistic(leak)
         doc = np.clip(noisy_or(p, text, n, rest), 1e-9, 1 - 1e-9)
