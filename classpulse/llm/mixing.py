@@ -12,13 +12,13 @@ a document's rate follows from its own probabilities and these numbers, and a
 step is one distributed sum over the documents.
 
 Everything is a DataFrame expression. The classifier is a naive Bayes model of
-the shape of a text: shares of marks, digits, line breaks and capitals, each in
-a few bands.
+the shape of a text: its shares of bars, marks, line breaks and blanks, each in a
+few bands.
 
 Defined results: a null or empty text has no tokens and the shape of a text
 without any of these; documents without a label do not teach; with no labels
 at all, every target domain is equally likely; repeated documents get equal
-rates; input columns with the names of result columns are replaced.
+rates; other columns take no part.
 """
 
 from __future__ import annotations
@@ -33,27 +33,31 @@ from classpulse.session import fresh_work_path
 from classpulse.sources.tables import read_table
 
 #: Characters that each feature counts.
-FEATURES = {"marks": r"[|#$%&*!{}<>=~^_\\]", "digits": "[0-9]", "breaks": r"\n", "capitals": "[A-Z]"}
+FEATURES = {"bars": "|", "marks": "#$%&*", "breaks": "\n", "blanks": " "}
 #: Lower ends of the bands of a feature's share of a text's characters, after the first.
-BANDS = (0.0005, 0.002, 0.005, 0.01, 0.02, 0.04, 0.08, 0.16)
+BANDS = (0.0005, 0.002, 0.005, 0.01, 0.02, 0.04, 0.08, 0.14, 0.17, 0.2)
 MAX_STEPS, CLOSE = 40, 1e-5
 
 
+def count_of(text: Column, signs: str) -> Column:
+    """How many of these ASCII characters a text holds."""
+    return sum((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(sign))) for sign in signs), F.lit(0))
+
+
 def n_tokens(text: Column) -> Column:
-    """Words of a text."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    """Words of a text, by its blanks and line breaks."""
+    return F.when(F.octet_length(text) > 0, count_of(text, " \n") + 1).otherwise(0).cast("long")
 
 
 def text_shape(text: Column) -> Column:
     """The band of each feature, from 0."""
-    length = F.greatest(F.length(text), F.lit(1))
+    length = F.greatest(F.octet_length(text), F.lit(1))
     edges = F.array(*map(F.lit, BANDS))
 
-    def band(signs: str) -> Column:
-        share = F.regexp_count(text, F.lit(signs)) / length
+    def band(share: Column) -> Column:
         return F.coalesce(F.size(F.filter(edges, lambda edge: edge <= share)), F.lit(0))
 
-    return F.array(*map(band, FEATURES.values()))
+    return F.array(*(band(count_of(text, signs) / length) for signs in FEATURES.values()))
 
 
 def learn_domains(shapes: DataFrame, labels: DataFrame, domains: list[str], id_column: str = "doc_id") -> np.ndarray:
@@ -118,32 +122,35 @@ def fit_rates(members: DataFrame, shares: list[float], least: float = 0.0, total
     return pull.tolist()
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], work_path: str, least: float = 0.0,
-        id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Add tokens, member (probability per domain, in the order of targets) and
-    rate to documents.
+def document_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], work_path: str, least: float = 0.0,
+                   id_column: str = "doc_id", text_column: str = "text") -> tuple[DataFrame, np.ndarray, list[float]]:
+    """(id, tokens, member, rate) of every document, and the model and summed
+    steps that give the rates.
 
-    labels: (id, domain); targets: share of the expected tokens per domain.
-    The texts' shapes are kept under work_path, a new folder.
+    labels: (id, domain); targets: share of the expected tokens per domain, in
+    the order of member. The texts are read once; their shapes are kept under
+    work_path, a new folder.
     """
-    text, domains = F.col(text_column), list(targets)
+    text = F.col(text_column)
     docs.select(F.col(id_column), n_tokens(text).alias("tokens"), text_shape(text).alias("shape")).write.parquet(work_path)
     shapes = docs.sparkSession.read.parquet(work_path)
-    model = learn_domains(shapes, labels, domains, id_column)
-    members = shapes.select("tokens", membership(F.col("shape"), model).alias("member"))
+    model = learn_domains(shapes, labels, list(targets), id_column)
+    members = shapes.withColumn("member", membership(F.col("shape"), model)).drop("shape")
     pull = fit_rates(members, list(targets.values()), least)
-    return (docs.withColumn("tokens", n_tokens(text)).withColumn("__shape", text_shape(text))
-            .withColumn("member", membership(F.col("__shape"), model)).drop("__shape")
-            .withColumn("rate", rate_of(F.col("member"), pull, least)))
+    return members.withColumn("rate", rate_of(F.col("member"), pull, least)), model, pull
 
 
-def repeated(mixed: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], work_path: str, least: float = 1.0,
+        id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document as often as its rate says; the part of a rate between two
-    whole numbers is settled by a hash of the id, the same on every run."""
+    whole numbers is settled by a hash of the id, the same on every run. With
+    least 1, no document is lost."""
+    _, model, pull = document_rates(docs, labels, targets, work_path, least, id_column, text_column)
+    rate = rate_of(membership(text_shape(F.col(text_column)), model), pull, least)
     chance = F.pmod(F.xxhash64(id_column), F.lit(1 << 20)) / (1 << 20)
-    times = (F.floor(F.col("rate")) + F.when(chance < F.col("rate") - F.floor("rate"), 1).otherwise(0)).cast("int")
-    copies = mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times)))
-    return copies.drop("__copy", "tokens", "member", "rate")
+    rates = docs.withColumn("__rate", rate)
+    times = (F.floor("__rate") + F.when(chance < F.col("__rate") - F.floor("__rate"), 1).otherwise(0)).cast("int")
+    return rates.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).drop("__copy", "__rate")
 
 
 def quality_domains(spark: SparkSession, root: str) -> DataFrame:
@@ -156,4 +163,4 @@ def document_mixing(spark: SparkSession, root: str, clean_share: float = 0.95) -
     """Rates that bring the expected tokens of all documents to the wanted share of clean text."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     targets = {"clean": clean_share, "noisy": 1 - clean_share}
-    return mix(docs, quality_domains(spark, root), targets, fresh_work_path(spark, "text-shapes")).drop("text")
+    return document_rates(docs, quality_domains(spark, root), targets, fresh_work_path(spark, "text-shapes"))[0]

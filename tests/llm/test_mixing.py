@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from classpulse.llm.mixing import document_mixing, mix, n_tokens, repeated
+from classpulse.llm.mixing import document_mixing, document_rates, mix, n_tokens
 from classpulse.session import fresh_work_path
 
 #: Invented texts of two kinds, and odd ones.
@@ -31,24 +31,24 @@ def shares(mixed) -> np.ndarray:
 
 @pytest.mark.parametrize("target", [0.5, 0.9, 0.2])
 def test_targets_are_met(spark, target):
-    mixed = mix(corpus(spark), labels(spark), {"a": target, "b": 1 - target}, fresh_work_path(spark, "mix-test"))
+    mixed = document_rates(corpus(spark), labels(spark), {"a": target, "b": 1 - target}, fresh_work_path(spark, "mix-test"))[0]
     assert np.allclose(shares(mixed), [target, 1 - target], atol=1e-3)
     assert mixed.count() == 203 and mixed.where("rate < 0 or rate is null").count() == 0
 
 
 def test_nothing_is_lost_with_a_lower_bound(spark):
-    docs = corpus(spark)
-    mixed = mix(docs, labels(spark), {"a": 0.5, "b": 0.5}, fresh_work_path(spark, "mix-test"), least=1.0)
+    docs, half = corpus(spark), {"a": 0.5, "b": 0.5}
+    mixed = document_rates(docs, labels(spark), half, fresh_work_path(spark, "mix-test"), least=1.0)[0]
     assert np.allclose(shares(mixed), [0.5, 0.5], atol=0.01) and mixed.where("rate < 1").count() == 0
-    got = repeated(mixed.drop("rate").withColumn("rate", mixed.rate)).groupBy("doc_id").count().collect()
-    assert {r.doc_id for r in got} == {r.doc_id for r in docs.collect()}
-    words = [repeated(mixed).where(f"doc_id % 4 {x} 0").agg(F.sum(n_tokens(F.col("text")))).first()[0] for x in ("=", "!=")]
+    got = mix(docs, labels(spark), half, fresh_work_path(spark, "mix-test")).cache()
+    assert got.columns == docs.columns and {r.doc_id for r in got.collect()} == {r.doc_id for r in docs.collect()}
+    words = [got.where(f"doc_id % 4 {x} 0").agg(F.sum(n_tokens(F.col("text")))).first()[0] for x in ("=", "!=")]
     assert 0.7 < words[0] / words[1] < 1.4
 
 
 def test_no_labels_and_no_documents(spark):
     docs, none = corpus(spark), labels(spark).limit(0)
-    assert {tuple(r.member) for r in mix(docs, none, {"a": 0.5, "b": 0.5}, fresh_work_path(spark, "mix-test")).collect()} == {(0.5, 0.5)}
+    assert {tuple(r.member) for r in document_rates(docs, none, {"a": 0.5, "b": 0.5}, fresh_work_path(spark, "mix-test"))[0].collect()} == {(0.5, 0.5)}
     assert mix(docs.limit(0), none, {"a": 0.5, "b": 0.5}, fresh_work_path(spark, "mix-test")).count() == 0
 
 
