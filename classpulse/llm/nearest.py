@@ -23,8 +23,6 @@ are returned.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,13 +31,14 @@ from pyspark.sql import functions as F
 from classpulse.sources.tables import read_table
 
 NEIGHBOURS = 20
-DIRECTIONS = 40
+DIRECTIONS = 96
 #: Share of the directions in which a vector must collide to be verified.
-THRESHOLD = 0.55
-#: First half-width of a window, as a share of the projections' spread, and its growth.
-WIDTH, GROWTH = 0.35, 1.5
+THRESHOLD = 0.75
+#: First half-width of a window, in standard deviations of the projections, and
+#: its growth. Wide windows tell near from far best when neighbours are not close.
+WIDTH, GROWTH = 1.5, 1.15
 #: Verified vectors that end a query's search, per wanted neighbour.
-ENOUGH = 40
+ENOUGH = 25
 BLOCK_ROWS, QUERY_ROWS = 8192, 1024
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -61,18 +60,14 @@ class SortedProjections:
         """(row numbers, inner products) of the verified vectors."""
         n = len(self.vectors)
         at = (query / np.linalg.norm(query)) @ self.directions[:-1]
-        counts, need, half = np.zeros(n, np.int32), int(np.ceil(THRESHOLD * DIRECTIONS)), WIDTH
-        middle = np.array([np.searchsorted(v, x) for v, x in zip(self.values, at)])
-        low, high = middle.copy(), middle.copy()
+        half, need = WIDTH, int(np.ceil(THRESHOLD * DIRECTIONS))
         while True:
-            new = []
-            for k in range(DIRECTIONS):
-                a, b = np.searchsorted(self.values[k], (at[k] - half, at[k] + half))
-                new += [self.order[k, a:low[k]], self.order[k, high[k]:b]]
-                low[k], high[k] = min(a, low[k]), max(b, high[k])
-            counts += np.bincount(np.concatenate(new), minlength=n).astype(np.int32)
-            found = np.flatnonzero(counts >= need)
-            if len(found) >= min(n, ENOUGH * wanted) or (low == 0).all() and (high == n).all():
+            # outside of the windows lie the ends of the arrays, the smaller part
+            low = [np.searchsorted(v, x - half) for v, x in zip(self.values, at)]
+            high = [np.searchsorted(v, x + half, "right") for v, x in zip(self.values, at)]
+            outside = np.concatenate([part for o, a, b in zip(self.order, low, high) for part in (o[:a], o[b:])])
+            found = np.flatnonzero(DIRECTIONS - np.bincount(outside, minlength=n) >= need)
+            if len(found) >= min(n, ENOUGH * wanted):
                 return found, self.vectors[found] @ query
             half *= GROWTH
 
