@@ -43,7 +43,7 @@ from classpulse.sources.tables import read_table
 #: How many of the most frequent shingles have a known place in the order; the
 #: others count as rare. More of them mean fewer candidates, not other results.
 RANKED = 400_000
-MAX_NEED = 8
+MAX_NEED = 16
 #: Costs in rows of a candidate pair and of its verification, and the expected
 #: number of other documents with a rare shingle.
 PAIR_COST, VERIFY_COST, RARE_OTHERS = 1.0, 50.0, 0.1
@@ -99,13 +99,18 @@ def _frequent(docs: DataFrame, width: int, path: str) -> tuple[np.ndarray, np.nd
     return shingle[order], n[order].astype(np.int32)
 
 
+def least_need(n: int) -> int:
+    """What a set of n shingles asks of a partner at the least, whatever it costs."""
+    return min(8, n // 40 + 1)
+
+
 def prefix(shingles: np.ndarray, n_docs: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """(first shingles in the common order, how many a partner must share)."""
     n = len(shingles)
     shared = -(-percent * n // 100)  # with any partner that is similar enough
     order = np.lexsort((shingles, n_docs))[:n - shared + min(MAX_NEED, shared)]
     others = np.cumsum(np.where(n_docs[order] > 0, n_docs[order] - 1, RARE_OTHERS))
-    need = np.arange(1, min(MAX_NEED, shared) + 1)
+    need = np.arange(min(least_need(n), shared), min(MAX_NEED, shared) + 1)
     upto = n - shared + need
     cost = upto + others[upto - 1] * (PAIR_COST + VERIFY_COST / need)
     best = int(np.argmin(cost))
@@ -162,11 +167,12 @@ def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
 
 def _hub_pairs(shared: DataFrame, turn: int, percent: int) -> DataFrame:
     """Each document with a few hubs of its shingles, from other groups."""
-    hubs = [F.min_by(F.struct("id", "n", "label"), F.xxhash64("id", F.lit(turn * HUBS + k))).alias(f"h{k}") for k in range(HUBS)]
+    hubs = [F.min_by(F.struct("id", "n", "label", "need"), F.xxhash64("id", F.lit(turn * HUBS + k))).alias(f"h{k}") for k in range(HUBS)]
     chosen = shared.groupBy("shingle").agg(*hubs).select("shingle", F.explode(F.array(*(f"h{k}" for k in range(HUBS)))).alias("hub")).distinct()
     met = shared.join(chosen, "shingle").where((F.col("label") != F.col("hub.label")) & _sizes_fit(F.col("n"), F.col("hub.n"), percent))
-    pairs = met.groupBy(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).agg(F.count("*").alias("times"))
-    return pairs.where("times > 1")
+    pairs = met.groupBy(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).agg(
+        F.count("*").alias("times"), F.first(F.least("need", "hub.need")).alias("least"))
+    return pairs.where("times >= least")
 
 
 def _all_pairs(shared: DataFrame, percent: int) -> DataFrame:
@@ -198,11 +204,13 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     with_words = signs.where("n > 0 and id is not null")
     equal = with_words.groupBy("n", "f1", "f2").agg(F.min("id").alias("first"), F.min_by("prefix", "id").alias("prefix"), F.min_by("need", "id").alias("need"))
     rows = equal.select(F.explode("prefix").alias("shingle"), F.col("first").alias("id"), "n", "need")
-    several = rows.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("need").alias("least")).where("docs > 1")
-    shared = rows.join(several.select("shingle", "least"), "shingle")
-    # a document with fewer shared shingles than any partner asks for has none
-    enough = shared.groupBy("id").agg(F.count("*").alias("has"), F.least(F.first("need"), F.min("least")).alias("asks")).where("has >= asks")
-    shared = kept(shared.drop("least").join(enough.select("id"), "id"), "shared")
+    several = rows.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1").select("shingle")
+    shared = rows.join(several, "shingle")
+    # a partner has nearly as many shingles, so it asks for nearly as much
+    smallest = F.floor(F.ceil(F.col("n") * percent / 100) / 40).cast("int") + 1
+    asks = F.least(F.first("need"), F.lit(8), F.first(smallest))
+    enough = shared.groupBy("id").agg(F.count("*").alias("has"), asks.alias("asks")).where("has >= asks")
+    shared = kept(shared.join(enough.select("id"), "id"), "shared")
     wanted = shared.select("id").distinct()
     sets = kept(_sets(docs.join(wanted, "id").select("id", "text"), width), "sets")
 
