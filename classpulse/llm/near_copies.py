@@ -42,7 +42,7 @@ from classpulse.sources.tables import read_table
 
 #: How many of the most frequent shingles have a known place in the order; the
 #: others count as rare. More of them mean fewer candidates, not other results.
-RANKED = 400_000
+RANKED = 2_000_000
 MAX_NEED = 16
 #: Costs in rows of a candidate pair and of its verification, and the expected
 #: number of other documents with a rare shingle.
@@ -101,7 +101,7 @@ def _frequent(docs: DataFrame, width: int, path: str) -> tuple[np.ndarray, np.nd
 
 def least_need(n: int) -> int:
     """What a set of n shingles asks of a partner at the least, whatever it costs."""
-    return min(8, n // 40 + 1)
+    return min(MAX_NEED, n // 30 + 1)
 
 
 def prefix(shingles: np.ndarray, n_docs: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
@@ -202,13 +202,15 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
 
     signs = kept(_signatures(docs, width, percent, _frequent(docs, width, f"{path}/frequent")), "signatures")
     with_words = signs.where("n > 0 and id is not null")
-    equal = with_words.groupBy("n", "f1", "f2").agg(F.min("id").alias("first"), F.min_by("prefix", "id").alias("prefix"), F.min_by("need", "id").alias("need"))
-    rows = equal.select(F.explode("prefix").alias("shingle"), F.col("first").alias("id"), "n", "need")
+    equal = kept(with_words.groupBy("n", "f1", "f2").agg(F.min("id").alias("first"), F.min_by("prefix", "id").alias("prefix"),
+                                                         F.min_by("need", "id").alias("need")), "equal")
+    rows = equal.select(F.explode("prefix").alias("shingle"), F.col("first").alias("id"))
     several = rows.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1").select("shingle")
-    shared = rows.join(several, "shingle")
+    sizes = equal.select(F.col("first").alias("id"), "n", "need")
+    shared = kept(rows.join(several, "shingle"), "held").join(sizes, "id")
     # a partner has nearly as many shingles, so it asks for nearly as much
-    smallest = F.floor(F.ceil(F.col("n") * percent / 100) / 40).cast("int") + 1
-    asks = F.least(F.first("need"), F.lit(8), F.first(smallest))
+    smallest = F.floor(F.ceil(F.col("n") * percent / 100) / 30).cast("int") + 1
+    asks = F.least(F.first("need"), F.lit(MAX_NEED), F.first(smallest))
     enough = shared.groupBy("id").agg(F.count("*").alias("has"), asks.alias("asks")).where("has >= asks")
     shared = kept(shared.join(enough.select("id"), "id"), "shared")
     wanted = shared.select("id").distinct()
