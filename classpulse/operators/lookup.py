@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and first-source-wins lookups."""
+"""First-source-wins lookups."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables at or below this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned
-    unchanged, so the join falls back to a shuffle join (and adaptive
-    execution may still pick a broadcast from runtime sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def first_source_wins(sources: list[DataFrame], keys: list[str]) -> DataFrame:
     """Union of lookup sources with identical columns; per key the row of the

@@ -58,7 +58,7 @@ def contract_findings(schema: T.StructType, name: str, rows: DataFrame | None) -
 
 class ContractViolation(RuntimeError):
     def __init__(self, findings: list[tuple]):
-        super().__init__(f"{len(findings)} table contract finding(s): {findings[:5]}")
+        super().__init__(f"{len(findings)} table contract finding(s): {findings}")
         self.findings = findings
 
 

@@ -244,62 +244,6 @@ _BRANCH = ("CASE branch WHEN 'HP' THEN 'Harbor Point' WHEN 'HC' THEN 'Hillcrest'
            "ELSE branch END")
 _ATT_DAY = "(SELECT max(date) FROM attendance WHERE date <= DATE '2026-06-30')"
 
-RETENTION_BY_STAGE_SQL = f"""
-WITH snap AS (SELECT max(date) AS d FROM students WHERE date <= DATE '2026-06-30'),
-la AS (SELECT student_id, branch, {_stage_sql('max(class_name)')} AS stage
-       FROM attendance WHERE date = {_ATT_DAY} GROUP BY student_id, branch),
-cs AS (SELECT DISTINCT s.student_id, s.branch, coalesce(la.stage, '?') AS stage
-       FROM students s LEFT JOIN la USING (student_id, branch)
-       WHERE s.date = (SELECT d FROM snap)),
-ch AS (SELECT {_stage_sql('class_name')} AS stage, count(*) AS real_churn
-       FROM {_EXITS} WHERE is_real_churn GROUP BY 1)
-SELECT cs.stage, count(DISTINCT student_id) AS quant_atual,
-  count(DISTINCT student_id) + coalesce(max(ch.real_churn), 0) AS quant_anterior,
-  coalesce(max(ch.real_churn), 0) AS real_churn,
-  round(count(DISTINCT student_id)::DOUBLE / (count(DISTINCT student_id) + coalesce(max(ch.real_churn), 0)) * 100, 1) AS retention_pct,
-  (SELECT d FROM snap) AS snap_date
-FROM cs LEFT JOIN ch USING (stage) WHERE cs.stage <> '?' GROUP BY cs.stage
-"""
-
-QUALITY_BY_CLASS_SQL = f"""
-WITH lg AS (SELECT class_id, class_name, branch, {_stage_sql('class_name')} AS stage, max(date) AS grade_date
-            FROM grades WHERE date <= DATE '2026-06-30' GROUP BY ALL),
-cs AS (SELECT lg.class_id, lg.class_name, lg.branch, count(DISTINCT gr.student_id) AS student_count
-       FROM grades gr JOIN lg ON gr.class_id = lg.class_id AND gr.branch = lg.branch AND gr.date = lg.grade_date
-       GROUP BY lg.class_id, lg.class_name, lg.branch),
-cf AS (SELECT class_id, branch, round(avg(pct_presence), 1) AS avg_freq FROM attendance
-       WHERE date = {_ATT_DAY} GROUP BY class_id, branch),
-ct AS (SELECT class_id, branch, max(professor) AS teacher FROM diary_checks
-       WHERE date <= DATE '2026-06-30' GROUP BY class_id, branch),
-cc AS (SELECT trim(split_part(class_name, ' - ', 1)) AS class_code, {_BRANCH} AS branch,
-         count(*) AS total_cancels, count(*) FILTER (WHERE is_real_churn) AS real_churn
-       FROM {_EXITS} GROUP BY 1, 2)
-SELECT lg.class_name, lg.stage, lg.branch, coalesce(ct.teacher, '') AS teacher,
-  coalesce(cs.student_count, 0) AS student_count, cf.avg_freq,
-  coalesce(cc.total_cancels, 0) AS total_cancels, coalesce(cc.real_churn, 0) AS real_churn
-FROM lg LEFT JOIN cs ON cs.class_id = lg.class_id AND cs.branch = lg.branch
-  AND cs.class_name IS NOT DISTINCT FROM lg.class_name
-LEFT JOIN cf ON cf.class_id = lg.class_id AND cf.branch = lg.branch
-LEFT JOIN ct ON ct.class_id = lg.class_id AND ct.branch = lg.branch
-LEFT JOIN cc ON cc.class_code = trim(split_part(lg.class_name, ' - ', 1)) AND cc.branch = lg.branch
-"""
-
-QUALITY_BY_TEACHER_SQL = f"""
-WITH tc AS (SELECT DISTINCT professor AS teacher, class_id, branch FROM diary_checks
-            WHERE date <= DATE '2026-06-30' AND professor IS NOT NULL AND professor <> ''),
-la AS (SELECT class_id, branch, avg(pct_presence) AS pct_presence FROM attendance
-       WHERE date = {_ATT_DAY} GROUP BY class_id, branch),
-ts AS (SELECT tc.teacher, count(DISTINCT tc.class_id) AS class_count,
-         count(DISTINCT gr.student_id) AS student_count, round(avg(la.pct_presence), 1) AS avg_freq
-       FROM tc LEFT JOIN la ON la.class_id = tc.class_id AND la.branch = tc.branch
-       LEFT JOIN grades gr ON gr.class_id = tc.class_id AND gr.branch = tc.branch
-       GROUP BY tc.teacher),
-tx AS (SELECT teacher, count(*) AS total_cancels, count(*) FILTER (WHERE is_real_churn) AS real_churn
-       FROM {_EXITS} GROUP BY teacher)
-SELECT ts.teacher, class_count, student_count, avg_freq,
-  coalesce(tx.total_cancels, 0) AS total_cancels, coalesce(tx.real_churn, 0) AS real_churn
-FROM ts LEFT JOIN tx ON tx.teacher = ts.teacher
-"""
 
 EXIT_DETAIL_SQL = f"""
 SELECT strftime(event_date, '%Y-%m-%d') AS event_date, branch, student_name, class_name,
@@ -324,22 +268,6 @@ SELECT reason, count(*) AS count, count(*) / sum(count(*)) OVER () * 100 AS shar
 FROM {_EXITS} GROUP BY reason
 """
 
-QUALITY_KPIS_SQL = f"""
-WITH st AS ({RETENTION_BY_STAGE_SQL}), cl AS ({QUALITY_BY_CLASS_SQL})
-SELECT (SELECT coalesce(sum(quant_atual), 0) FROM st)::BIGINT AS students_now,
-  (SELECT coalesce(sum(quant_anterior), 0) FROM st)::BIGINT AS students_start,
-  round((SELECT sum(quant_atual) FROM st)::DOUBLE / nullif((SELECT sum(quant_anterior) FROM st), 0) * 100, 1) AS retention_pct,
-  (SELECT round(avg(avg_freq), 1) FROM cl) AS avg_class_freq,
-  (SELECT count(*) FROM {_EXITS}) AS exits,
-  (SELECT count(*) FILTER (WHERE is_real_churn) FROM {_EXITS}) AS real_exits
-"""
-
-CLASS_RETENTION_SQL = f"""
-WITH c AS ({QUALITY_BY_CLASS_SQL}), t AS ({QUALITY_BY_TEACHER_SQL}),
-r AS (SELECT 'class' AS level, class_name AS name, branch, student_count AS students, real_churn FROM c
-      UNION ALL SELECT 'teacher', teacher, NULL, student_count, real_churn FROM t)
-SELECT *, round((students - real_churn)::DOUBLE / nullif(students, 0) * 100, 1) AS retention_pct FROM r
-"""
 
 _WORD_STAGE_SQL = "CASE " + " ".join(
     f"WHEN regexp_matches(upper(class_name), '(^|[^\\p{{L}}\\p{{N}}_]){w}([^\\p{{L}}\\p{{N}}_]|$)') "

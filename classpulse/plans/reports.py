@@ -140,18 +140,19 @@ def _stamp(fresh: DataFrame) -> DataFrame:
 
 
 def ledger_rows(grid: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Status per file: 'error' when the report has no branch in row 0,
-    'empty' when it yields no event rows, else 'ok'."""
+    """Status per file: 'ok' when the report yields event rows (with a
+    message if it names no branch), 'error' when it has neither branch nor
+    events, else 'empty'."""
     files = grid.groupBy("file_id").agg(
         F.max(F.when(F.col("row_idx") == 0, strip_ws(F.col("c8")))).alias("_branch"))
     counts = parsed.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
     j = files.join(counts, "file_id", "left")
-    status = (F.when(F.coalesce(F.col("_branch"), F.lit("")) == "", F.lit("error"))
-              .when(F.coalesce(F.col("rows"), F.lit(0)) == 0, F.lit("empty"))
-              .otherwise(F.lit("ok")))
+    nameless = F.coalesce(F.col("_branch"), F.lit("")) == ""
+    status = (F.when(F.coalesce(F.col("rows"), F.lit(0)) > 0, F.lit("ok"))
+              .when(nameless, F.lit("error")).otherwise(F.lit("empty")))
     return j.select("file_id", status.alias("status"),
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                    F.when(status == "error", F.lit("no branch in row 0")).alias("message"),
+                    F.when(nameless, F.lit("no branch in row 0")).alias("message"),
                     F.current_timestamp().alias("processed_at"))
 
 
@@ -161,8 +162,7 @@ def ingest_reports(spark: SparkSession, grid: DataFrame, store_path: str,
     the stored exit events and record a ledger row per file.
 
     Only the touched (branch, semester) partitions of the store are rewritten;
-    a file whose branch cannot be read is marked 'error' (and seen) and
-    contributes no rows. Returns the whole stored table after the merge.
+    events of a report that names no branch are stored without one. Returns the whole stored table after the merge.
     """
     seen = read_stored(spark, ledger_path, LEDGER_SCHEMA).select("file_id")
     new_grid = grid.join(seen, "file_id", "left_anti")

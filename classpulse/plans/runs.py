@@ -32,7 +32,7 @@ def _run(log: list, step: str, target: str, fn) -> None:
         log.append((step, target, "ok", None if n is None else int(n), None))
     except Exception as exc:
         log.append((step, target, "failed", None,
-                    f"{type(exc).__name__}: {exc}"[:2000] + "\n" + traceback.format_exc(limit=2)))
+                    traceback.format_exc()))
 
 
 def _log_frame(spark: SparkSession, log: list) -> DataFrame:

@@ -63,7 +63,7 @@ def tables_path(spark: SparkSession, root: str, name: str) -> str:
     """Default location of a table this library maintains for the data under
     ``root``: one folder per source root, so tables derived from different
     roots never mix."""
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    key = hashlib.sha1((root if ":/" in root else os.path.abspath(root)).encode()).hexdigest()[:12]
     return work_path(spark, "tables", key, name)
 
 

@@ -62,10 +62,12 @@ def read_landing_json(spark: SparkSession, path: str, name: str) -> DataFrame:
     Lines reporting an ``error`` are dropped.
     """
     record = T._parse_datatype_string(LAYOUTS[name])
-    fields = list(record.fields) + [T.StructField("error", T.StringType())] \
-        + [T.StructField(w, T.ArrayType(record)) for w in WRAPPERS]
+    error = [] if "error" in record.names else [T.StructField("error", T.StringType())]
+    inside = T.StructType(list(record.fields) + error)
+    fields = list(inside.fields) + [T.StructField(w, T.ArrayType(inside)) for w in WRAPPERS]
     raw = spark.read.schema(T.StructType(fields)).json(path)
     wrapped = F.coalesce(*[F.col(w) for w in WRAPPERS])
     plain = raw.filter(wrapped.isNull() & F.col("error").isNull()).select(*record.names)
-    inner = raw.filter(wrapped.isNotNull()).select(F.explode(wrapped).alias("r")).select("r.*")
+    inner = raw.filter(wrapped.isNotNull()).select(F.explode(wrapped).alias("r")) \
+        .filter(F.col("r.error").isNull()).select(*(F.col(f"r.{c}") for c in record.names))
     return plain.unionByName(inner)

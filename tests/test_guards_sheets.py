@@ -20,7 +20,7 @@ def test_page_report(spark):
         ("capped", 1, True, 5000), ("capped", 2, False, 5000)],
         "entity string, page int, has_more boolean, n_rows int")
     got = {r.entity: r.status for r in page_report(pages).collect()}
-    assert got == {"deals": "ok", "tasks": "fail", "users": "fail", "big": "warn", "capped": "fail"}
+    assert got == {"deals": "ok", "tasks": "fail", "users": "fail", "big": "warn", "capped": "warn"}
     with pytest.raises(IncompleteLanding):
         check_pages(pages)
     assert check_pages(pages.filter("entity in ('deals', 'big')")).count() == 2

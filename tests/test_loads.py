@@ -81,9 +81,9 @@ def test_ingest_merges_scopes_and_keeps_a_ledger(spark):
     grid = grid_df(spark, FILE_A + later + broken)
     out = ingest_reports(spark, grid, store, ledger)
     names = {(r.branch, r.student_name) for r in out.collect()}
-    assert names == {("RS", "Keep Me"), ("HP", "Only Later")}
+    assert names == {("RS", "Keep Me"), ("HP", "Only Later"), (None, "No Branch")}
     status = {r.file_id: r.status for r in read_stored(spark, ledger, LEDGER_SCHEMA).collect()}
-    assert status == {"f0": "error", "f1": "ok", "f2": "ok"}
+    assert status == {"f0": "ok", "f1": "ok", "f2": "ok"}
     again = ingest_reports(spark, grid, store, ledger)
     assert {(r.branch, r.student_name) for r in again.collect()} == names
     assert read_stored(spark, ledger, LEDGER_SCHEMA).count() == 3

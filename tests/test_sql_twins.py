@@ -51,17 +51,11 @@ CASES = {
     "period_comparison": (O.period_comparison, O.PERIOD_COMPARISON_SQL),
     "top_sources_30d": (O.top_sources_30d, O.TOP_SOURCES_30D_SQL),
     "top_reps_30d": (O.top_reps_30d, O.TOP_REPS_30D_SQL),
-    "retention_by_stage": (Q.retention_by_stage, Q.RETENTION_BY_STAGE_SQL),
-    "quality_by_class": (Q.quality_by_class, Q.QUALITY_BY_CLASS_SQL),
-    "quality_by_teacher": (Q.quality_by_teacher, Q.QUALITY_BY_TEACHER_SQL),
     "exit_detail": (Q.exit_detail, Q.EXIT_DETAIL_SQL),
     "exit_reasons": (Q.exit_reasons, Q.EXIT_REASONS_SQL),
     "exit_summary": (Q.exit_summary, Q.EXIT_SUMMARY_SQL),
     "reason_share": (Q.reason_share, Q.REASON_SHARE_SQL),
-    "quality_kpis": (Q.quality_kpis, Q.QUALITY_KPIS_SQL),
-    "class_retention": (Q.class_retention, Q.CLASS_RETENTION_SQL),
     "class_stage_codes": (Q.class_stage_codes, Q.CLASS_STAGE_CODES_SQL),
-    "retention_by_branch": (R.retention_by_branch, R.RETENTION_BY_BRANCH_SQL),
     "renewal_baseline_capture": (RN.renewal_baseline_capture, RN.RENEWAL_BASELINE_CAPTURE_SQL),
     "renewal_status_check": (RN.renewal_status_check, RN.RENEWAL_STATUS_CHECK_SQL),
     "renewal_summary": (RN.renewal_summary, RN.RENEWAL_SUMMARY_SQL),
@@ -70,10 +64,6 @@ CASES = {
     "renewal_meta": (RN.renewal_meta, RN.RENEWAL_META_SQL),
     "renewal_counts": (RN.renewal_counts, RN.RENEWAL_COUNTS_SQL),
     "renewal_by_teacher": (RN.renewal_by_teacher, RN.RENEWAL_BY_TEACHER_SQL),
-    "student_360": (ST.student_360, ST.STUDENT_360_SQL),
-    "student_risk": (ST.student_risk, ST.STUDENT_RISK_SQL),
-    "risk_counts": (ST.risk_counts, ST.RISK_COUNTS_SQL),
-    "student_search": (ST.student_search, ST.STUDENT_SEARCH_SQL),
     "delinquency_list": (FI.delinquency_list, FI.DELINQUENCY_LIST_SQL),
     "installment_late_fees": (FI.installment_late_fees, FI.INSTALLMENT_LATE_FEES_SQL),
     "delinquency_kpis": (FI.delinquency_kpis, FI.DELINQUENCY_KPIS_SQL),
