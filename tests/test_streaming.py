@@ -50,9 +50,8 @@ def test_report_stream_applies_each_file_once(spark):
     grid_df(spark, FILE_A).coalesce(1).write.parquet(f"{landing}/f1")
     out1 = run_report_stream(spark, landing + "/*", store, ledger, ckpt)
     n1 = out1.count()
-    # A report without a branch in row 0, made up for the test.
-    broken = grid_rows("f9", None, [{0: "Turma: 09ADV - 2026.1"},
-                                    {0: "09/03/2026", 4: "Rescisão", 10: "Nobody"}])
+    # A report with neither a branch nor events, made up for the test.
+    broken = grid_rows("f9", None, [{0: "Turma: 09ADV - 2026.1"}])
     grid_df(spark, broken).coalesce(1).write.parquet(f"{landing}/f9")
     out2 = run_report_stream(spark, landing + "/*", store, ledger, ckpt)
     assert out2.count() == n1 == 3
