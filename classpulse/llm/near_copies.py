@@ -87,13 +87,14 @@ def _frequent(docs: DataFrame, width: int, path: str) -> tuple[np.ndarray, np.nd
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     counted.write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
-    held, least = 0, 2
-    for row in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
-        held += row["count"]
+    step = F.round(F.log("n") * 16).cast("int")  # a few hundred steps, however large the counts
+    held, least = 0, 0
+    for at, rows in sorted(counts.groupBy(step).agg(F.count("*")).collect(), reverse=True):
+        held += rows
         if held > RANKED:
-            least = row["n"] + 1
+            least = at + 1
             break
-    top = counts.where(F.col("n") >= least).toArrow()  # RANKED pairs of numbers at most
+    top = counts.where(step >= least).toArrow()  # RANKED pairs of numbers at most
     shingle, n = top["shingle"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(shingle)
     return shingle[order], n[order].astype(np.int32)
@@ -216,15 +217,17 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     wanted = shared.select("id").distinct()
     sets = kept(_sets(docs.join(wanted, "id").select("id", "text"), width), "sets")
 
-    links, labelled = None, shared.withColumn("label", F.col("id"))
+    groups, labelled = None, shared.withColumn("label", F.col("id"))
     for turn in range(MAX_HUB_ROUNDS + 1):
         sizes = labelled.groupBy("shingle", "label").agg(F.count("*").alias("r")).groupBy("shingle").agg(F.sum("r").alias("all"), F.max("r").alias("most"))
         work, size = sizes.agg(F.coalesce(F.sum((F.col("all") - F.col("most")) * F.col("all")), F.lit(0)), F.coalesce(F.sum("all"), F.lit(0))).first()
         last = turn == MAX_HUB_ROUNDS or work <= 2 * size
         found = _similar(_all_pairs(labelled, percent) if last else _hub_pairs(labelled, turn, percent), sets, percent)
         new = kept(found, f"links-{turn}")
-        links = new if links is None else links.union(new)
-        groups = components(spark, links, f"{path}/groups-{turn}")
+        if groups is None or not new.isEmpty():
+            # the groups so far stand for the links that made them
+            links = new if groups is None else new.union(groups.where("node != component"))
+            groups = components(spark, links, f"{path}/groups-{turn}")
         if last:
             break
         labelled = kept(shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
