@@ -40,6 +40,10 @@ def detect_cancellations(students, diary_checks, attendance, grades, today=TODAY
     after = s.join(pair, s["date"] == pair["curr"]).select(*KEYS).distinct()
     cond = [before[k].eqNullSafe(after[k]) for k in KEYS]
     gone = before.join(after, cond, "left_anti")
+    # only the histories of classes that lost a student are looked through
+    classes = gone.select("class_id", "branch").distinct()
+    diary_checks, attendance, grades = (source.join(classes, ["class_id", "branch"], "left_semi")
+                                        for source in (diary_checks, attendance, grades))
     lookup = first_source_wins([
         _latest_names(diary_checks, today, "class_name", ["professor"]),
         _latest_names(attendance, today, "class_name", [F.lit(None).cast("string").alias("professor")]),

@@ -65,7 +65,7 @@ def class_phase(details: DataFrame, phases: DataFrame) -> DataFrame:
     first = details.select("branch", "class_id",
                            F.get(F.filter("schedule", lambda s: F.coalesce(s["phase"], F.lit("")) != ""), 0)
                            ["phase"].alias("phase_name"))
-    ids = phases.groupBy("branch", F.col("name").alias("phase_name")).agg(F.first("phase_id").alias("phase_id"))
+    ids = phases.groupBy("branch", F.col("name").alias("phase_name")).agg(F.min("phase_id").alias("phase_id"))
     return first.join(ids, ["branch", "phase_name"]).filter(F.col("phase_id").isNotNull()) \
         .filter(F.col("phase_id") != 0)
 

@@ -47,9 +47,14 @@ def day_as_of(milestones: DataFrame, table: DataFrame, name: str) -> DataFrame:
 
 
 def rows_on(days: DataFrame, name: str, table: DataFrame) -> DataFrame:
-    """Table rows of each milestone's day, tagged with ``ms_id``."""
+    """Table rows of each milestone's day, tagged with ``ms_id``.
+
+    The days (one per milestone at most) also filter the table by themselves,
+    so that a table partitioned by date is read on those days only.
+    """
     picks = days.select("ms_id", F.col(name).alias("date"))
-    return table.join(F.broadcast(picks), "date")
+    wanted = picks.agg(F.collect_set("date")).scalar()
+    return table.filter(F.array_contains(wanted, F.col("date"))).join(F.broadcast(picks), "date")
 
 
 def exits_at(milestones: DataFrame, exit_events: DataFrame) -> DataFrame:

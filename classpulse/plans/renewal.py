@@ -17,7 +17,7 @@ from classpulse.functions import constants as K
 from classpulse.functions.numbers import count_when, pct, ratio, round_half_up
 from classpulse.operators.snapshots import latest_per_key, recent_dates
 from classpulse.operators.tables import read_stored, replace_slice, table_exists
-from classpulse.session import fresh_work_path
+from classpulse.session import tables_path
 from classpulse.sources.schemas import struct_type
 from classpulse.sources.tables import Tables
 
@@ -128,17 +128,19 @@ def check_status(spark: SparkSession, root: str, baseline_path: str, status_path
 
 def renewal_baseline_capture(spark: SparkSession, root: str, ending=ENDING, next_sem=NEXT,
                              milestone=MILESTONE, baseline_path: str | None = None) -> DataFrame:
-    """Freeze the renewal baseline of the ending semester (once) and return it."""
-    path = baseline_path or fresh_work_path(spark, "renewal_baseline")
+    """Freeze the renewal baseline of the ending semester (once) and return it.
+    Without a path, the baseline table maintained for ``root`` is used."""
+    path = baseline_path or tables_path(spark, root, "renewal_baseline")
     return capture_baseline(spark, root, path, ending, next_sem, milestone)
 
 
 def renewal_status_check(spark: SparkSession, root: str, ending=ENDING, next_sem=NEXT,
                          milestone=MILESTONE, today=TODAY, baseline_path: str | None = None,
                          status_path: str | None = None) -> DataFrame:
-    """Capture the baseline if needed, classify it and store the statuses."""
-    bpath = baseline_path or fresh_work_path(spark, "renewal_baseline")
-    spath = status_path or fresh_work_path(spark, "renewal_status")
+    """Capture the baseline if needed, classify it and store the statuses.
+    Without paths, the tables maintained for ``root`` are used."""
+    bpath = baseline_path or tables_path(spark, root, "renewal_baseline")
+    spath = status_path or tables_path(spark, root, "renewal_status")
     capture_baseline(spark, root, bpath, ending, next_sem, milestone)
     return check_status(spark, root, bpath, spath, ending, today)
 

@@ -5,15 +5,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from classpulse.operators.tables import read_stored
 from classpulse.plans.contracts import ContractViolation, schema_contract_check
-from classpulse.plans.finance import load_contacts
-from classpulse.plans.renewal import capture_baseline, check_status
-from classpulse.session import fresh_work_path
+from classpulse.plans.cancellations import detect_cancellations
+from classpulse.plans.finance import TRACKING_SCHEMA, apply_tracking_edits, delinquency_kpis, load_contacts
+from classpulse.plans.milestones import day_as_of, milestone_frame, rows_on
+from classpulse.plans.renewal import capture_baseline, check_status, renewal_baseline_capture, renewal_status_check
+from classpulse.session import fresh_work_path, tables_path
 from classpulse.sources.schemas import struct_type
 
 D = dt.date
@@ -86,3 +89,51 @@ def test_contacts_rerun_leaves_one_copy(spark, tmp_path):
     rows = sorted((r.student_name, r.student_name_normalized, r.phone)
                   for r in load_contacts(spark, str(csv), store).collect())
     assert rows == [("José Ação ", "JOSE ACAO", None), ("Zoë", "ZOE", "81 9999")]
+
+
+def test_baseline_and_status_last_from_run_to_run(spark):
+    s = [{"date": day, "branch": branch, "student_id": student, "registered_class_ids": "20"}
+         for day in (D(2025, 11, 30), D(2026, 6, 29)) for branch, student in (("A", "1"), ("B", "2"))]
+    diary = [{"date": D(2026, 6, 1), "branch": "A", "class_id": "20", "semester": "2026.1"}]
+    root = _root(spark, {"students": _students(spark, s), "diary_checks": _diary(spark, diary)})
+    want = {"1": "Renovado", "2": "Pendente"}
+    assert {r.student_id: r.status for r in renewal_status_check(spark, root).collect()} == want
+    # branch B is gone from the students table, its past included
+    left = [{"date": day, "branch": "A", "student_id": "1", "registered_class_ids": "20"}
+            for day in (D(2025, 11, 30), D(2026, 6, 28), D(2026, 6, 29), D(2026, 6, 30))]
+    _students(spark, left).write.mode("overwrite").parquet(os.path.join(root, "students.parquet"))
+    assert renewal_baseline_capture(spark, root).count() == 2
+    assert {r.student_id: r.status for r in renewal_status_check(spark, root).collect()} == want
+
+
+def test_a_tracked_payment_counts_as_paid(spark):
+    schema = struct_type("financials")
+    row = dict.fromkeys(schema.names) | {"date": D(2026, 6, 30), "student_id": "1", "branch": "A", "parcel_number": 1,
+                                         "value": 10.0, "maturity": D(2026, 5, 1)}
+    root = _root(spark, {"financials": spark.createDataFrame([tuple(row[c] for c in schema.names)], schema)})
+    assert delinquency_kpis(spark, root).first().paid == 0
+    edit = spark.createDataFrame([("1", "A", "2026-05-01", "Pago", None, dt.datetime(2026, 6, 1))], TRACKING_SCHEMA)
+    apply_tracking_edits(spark, edit, tables_path(spark, root, "collection_tracking"))
+    assert delinquency_kpis(spark, root).first().paid == 1
+
+
+def test_cancellation_names_the_class_that_the_student_left(spark):
+    s = [{"date": D(2026, 6, day), "branch": "A", "student_id": student, "class_id": room}
+         for day, student, room in ((28, "1", "10"), (28, "2", "11"), (29, "2", "11"))]
+    diary = [{"date": D(2026, 6, day), "branch": "A", "class_id": room, "class_name": name, "professor": teacher}
+             for day, room, name, teacher in ((1, "10", "Old", "Ana"), (2, "10", "New", "Rui"), (2, "11", "Other", "Bia"))]
+    attendance, grades = (spark.createDataFrame([], struct_type(name)) for name in ("attendance", "grades"))
+    rows = detect_cancellations(_students(spark, s), _diary(spark, diary), attendance, grades).collect()
+    assert [(r.student_id, r.class_name, r.teacher) for r in rows] == [("1", "New", "Rui")]
+
+
+def test_milestones_read_their_own_days_only(spark):
+    path = fresh_work_path(spark, "by-day")
+    spark.range(40).withColumn("date", F.date_add(F.lit(D(2026, 1, 1)), F.col("id").cast("int"))) \
+        .write.partitionBy("date").parquet(path)
+    table = spark.read.parquet(path)
+    m = milestone_frame(spark, [("2026.1", "start", "2026-01-01", "2026-01-05"), ("2026.1", "mid", "2026-01-01", "2026-03-01")])
+    rows = rows_on(day_as_of(m, table, "day"), "day", table)
+    assert sorted((r.ms_id, r.id) for r in rows.collect()) == [(0, 4), (1, 39)]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*array_contains\(", plan), re.findall("PartitionFilters.{120}", plan)
