@@ -27,17 +27,23 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
         least.select("a", F.col("m").alias("b")))
 
 
+def _unsettled(links: DataFrame) -> int:
+    """How many nodes are tied to several others, or to one that is tied itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("tied"), F.lit(0).alias("centre")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("tied").alias("tied"), F.max("centre").alias("centre"))
+    return nodes.where("tied > 1 or tied = 1 and centre = 1").agg(F.count("*")).first()[0]
+
+
 def components(spark: SparkSession, links: DataFrame, path: str) -> DataFrame:
     """(node, component) of every linked node; a component is named by its
     smallest node. links: (a, b), two different numbers. path is a new folder."""
-    state, turn = None, 0
-    now = links.select("a", "b").distinct()
+    turn, now = 0, links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     while True:
         now.write.parquet(f"{path}/{turn}")
-        now = spark.read.parquet(f"{path}/{turn}")
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state or not seen[0]:
+        now = spark.read.schema("a long, b long").parquet(f"{path}/{turn}")
+        if not _unsettled(now):
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                now.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
-        state, turn = seen, turn + 1
+                now.select("b", "b").distinct())
+        turn += 1
         now = _star(_star(now, True).distinct(), False).where("a != b").distinct()

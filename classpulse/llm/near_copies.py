@@ -14,9 +14,13 @@ candidates, from how often its first shingles occur; a pair has to share as
 many as the smaller need of the two.
 
 **Large groups.** Equal sets are one row from the start. In a big group of near
-copies nearly every pair is a candidate, yet few links already connect it. So
-each shingle's documents are first compared with a few of them only (hubs).
-What is left to compare are pairs from different groups, which is done in full.
+copies nearly every pair is a candidate, though many differ a little too much.
+So each document gets a model, the most typical document among those it shares
+shingles with, and is written as its difference from the model. Two documents
+with one model either both link to it, which joins them already, or have a large
+part of their differences in common; so they are candidates only if a few of the
+one's differing shingles are among the other's. Only pairs with different models
+are candidates by their prefixes.
 
 Work tables are Parquet files in a new folder under ``work_path``.
 
@@ -47,7 +51,6 @@ MAX_NEED = 16
 #: Costs in rows of a candidate pair and of its verification, and the expected
 #: number of other documents with a rare shingle.
 PAIR_COST, VERIFY_COST, RARE_OTHERS = 1.0, 50.0, 0.1
-HUBS, MAX_HUB_ROUNDS = 4, 6
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +122,8 @@ def prefix(shingles: np.ndarray, n_docs: np.ndarray, percent: int) -> tuple[np.n
 
 
 def _signatures(docs: DataFrame, width: int, percent: int, ranked: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Per document: size and fingerprint of its set, prefix and need."""
+    """Per document: size and fingerprint of its set, prefix and need, and in
+    how many documents its shingles are on average."""
     held = docs.sparkSession.sparkContext.broadcast(ranked)  # at most RANKED pairs of numbers
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,15 +134,16 @@ def _signatures(docs: DataFrame, width: int, percent: int, ranked: tuple[np.ndar
                 place = np.minimum(np.searchsorted(known, value), max(0, len(known) - 1))
                 seen = np.where(known[place] == value, n_docs[place], 0) if len(known) else np.zeros(len(value), np.int64)
                 first = [prefix(value[a:z], seen[a:z], percent) if z > a else (value[:0], 0) for a, z in zip(at, at[1:])]
+                typical = [float(seen[a:z].mean()) if z > a else 0.0 for a, z in zip(at, at[1:])]
                 upto = np.append(0, np.cumsum(value, dtype=np.uint64))
                 mixed = np.append(0, np.cumsum(mix(value), dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(at) - 1), pa.array(np.diff(at), pa.int64()),
                     pa.array((upto[at[1:]] - upto[at[:-1]]).view(np.int64)), pa.array((mixed[at[1:]] - mixed[at[:-1]]).view(np.int64)),
-                    pa.array([p.view(np.int64) for p, _ in first], pa.list_(pa.int64())), pa.array([n for _, n in first], pa.int32())],
-                    ["id", "n", "f1", "f2", "prefix", "need"])
+                    pa.array([p.view(np.int64) for p, _ in first], pa.list_(pa.int64())), pa.array([n for _, n in first], pa.int32()), pa.array(typical, pa.float64())],
+                    ["id", "n", "f1", "f2", "prefix", "need", "typical"])
 
-    return docs.select("id", "text").mapInArrow(sign, "id long, n long, f1 long, f2 long, prefix array<long>, need int")
+    return docs.select("id", "text").mapInArrow(sign, "id long, n long, f1 long, f2 long, prefix array<long>, need int, typical double")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -166,19 +171,45 @@ def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
 
-def _hub_pairs(shared: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each document with a few hubs of its shingles, from other groups."""
-    hubs = [F.min_by(F.struct("id", "n", "label", "need"), F.xxhash64("id", F.lit(turn * HUBS + k))).alias(f"h{k}") for k in range(HUBS)]
-    chosen = shared.groupBy("shingle").agg(*hubs).select("shingle", F.explode(F.array(*(f"h{k}" for k in range(HUBS)))).alias("hub")).distinct()
-    met = shared.join(chosen, "shingle").where((F.col("label") != F.col("hub.label")) & _sizes_fit(F.col("n"), F.col("hub.n"), percent))
-    pairs = met.groupBy(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).agg(
-        F.count("*").alias("times"), F.first(F.least("need", "hub.need")).alias("least"))
-    return pairs.where("times >= least")
+def _differences(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(id, n, m, model, apart, near): each document's model and its size, the
+    shingles that only one of both has, and whether they link. Without a similar
+    one, a document is its own model."""
+    typical = shared.groupBy("shingle").agg(F.max_by("id", F.struct("typical", "id")).alias("model"))
+    met = shared.join(typical, "shingle").groupBy("id", "model").agg(F.count("*").alias("times"))
+    models = met.groupBy("id").agg(F.max_by("model", F.struct("times", "model")).alias("model"))
+    both = (models.join(sets.withColumnRenamed("shingles", "x"), "id")
+            .join(sets.select(F.col("id").alias("model"), F.col("shingles").alias("y")), "model"))
+    n, apart = F.size("x"), F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
+    rows = both.select("id", n.alias("n"), F.size("y").alias("m"), "model", apart.alias("apart"))
+    differ, all_of = F.size("apart"), F.col("n") + F.col("m")
+    similar = differ * 2 <= F.col("n")
+    return rows.select("id", "n", F.when(similar, F.col("m")).otherwise(F.col("n")).alias("m"),
+                       F.when(similar, F.col("model")).otherwise(F.col("id")).alias("model"),
+                       F.when(similar, F.col("apart")).otherwise(F.array().cast("array<long>")).alias("apart"),
+                       (~similar | ((all_of - differ) * 100 >= (all_of + differ) * percent)).alias("near"))
+
+
+def _model_pairs(differences: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs with one model, but for those where both link to it.
+
+    Let x not link to the model, and y differ from it in d shingles. If x and y
+    link, more than (d + (m - n) * q) / 2 of the d are in the difference of x
+    too, for sizes n of y and m of the model, and q = (100 - percent) / (100 +
+    percent). So one of them is left when all but one of so many are taken away.
+    """
+    d = F.size("apart")
+    common = F.floor((d * (100 + percent) + (F.col("m") - F.col("n")) * (100 - percent)) / (2 * (100 + percent))) + 1
+    first = F.slice("apart", F.lit(1), F.greatest(F.lit(0), d - common + 1).cast("int"))
+    far = differences.where("not near").select("model", F.col("id").alias("id1"), F.col("n").alias("n1"), F.explode("apart").alias("part"))
+    rows = differences.select("model", "id", "n", "near", F.explode(first).alias("part"))
+    met = far.join(rows, ["model", "part"]).where((F.col("near") | (F.col("id1") < F.col("id"))) & _sizes_fit(F.col("n1"), F.col("n"), percent))
+    return met.select(F.col("id1").alias("a"), F.col("id").alias("b")).distinct()
 
 
 def _all_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """All candidate pairs from different groups. For each shingle, the rows
-    outside of its largest group meet all others."""
+    """All candidate pairs with different labels. For each shingle, the rows
+    outside of its largest label meet all others."""
     groups = shared.groupBy("shingle", "label").agg(F.count("*").alias("rows"))
     main = groups.groupBy("shingle").agg(F.max_by("label", F.struct("rows", "label")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
     rows = shared.join(main.drop("groups"), "shingle")
@@ -204,10 +235,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     signs = kept(_signatures(docs, width, percent, _frequent(docs, width, f"{path}/frequent")), "signatures")
     with_words = signs.where("n > 0 and id is not null")
     equal = kept(with_words.groupBy("n", "f1", "f2").agg(F.min("id").alias("first"), F.min_by("prefix", "id").alias("prefix"),
-                                                         F.min_by("need", "id").alias("need")), "equal")
+                                                         F.min_by("need", "id").alias("need"), F.first("typical").alias("typical")), "equal")
     rows = equal.select(F.explode("prefix").alias("shingle"), F.col("first").alias("id"))
     several = rows.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1").select("shingle")
-    sizes = equal.select(F.col("first").alias("id"), "n", "need")
+    sizes = equal.select(F.col("first").alias("id"), "n", "need", "typical")
     shared = kept(rows.join(several, "shingle"), "held").join(sizes, "id")
     # a partner has nearly as many shingles, so it asks for nearly as much
     smallest = F.floor(F.ceil(F.col("n") * percent / 100) / 30).cast("int") + 1
@@ -217,21 +248,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     wanted = shared.select("id").distinct()
     sets = kept(_sets(docs.join(wanted, "id").select("id", "text"), width), "sets")
 
-    groups, labelled = None, shared.withColumn("label", F.col("id"))
-    for turn in range(MAX_HUB_ROUNDS + 1):
-        sizes = labelled.groupBy("shingle", "label").agg(F.count("*").alias("r")).groupBy("shingle").agg(F.sum("r").alias("all"), F.max("r").alias("most"))
-        work, size = sizes.agg(F.coalesce(F.sum((F.col("all") - F.col("most")) * F.col("all")), F.lit(0)), F.coalesce(F.sum("all"), F.lit(0))).first()
-        last = turn == MAX_HUB_ROUNDS or work <= 2 * size
-        found = _similar(_all_pairs(labelled, percent) if last else _hub_pairs(labelled, turn, percent), sets, percent)
-        new = kept(found, f"links-{turn}")
-        if groups is None or not new.isEmpty():
-            # the groups so far stand for the links that made them
-            links = new if groups is None else new.union(groups.where("node != component"))
-            groups = components(spark, links, f"{path}/groups-{turn}")
-        if last:
-            break
-        labelled = kept(shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
-                        .withColumn("label", F.coalesce("component", "id")).drop("component"), f"labelled-{turn}")
+    differences = kept(_differences(shared, sets, percent), "differences")
+    labelled = shared.join(differences.select("id", F.col("model").alias("label")), "id")
+    pairs = _model_pairs(differences, percent).union(_all_pairs(labelled, percent).select("a", "b"))
+    links = differences.where("near and id != model").select(F.col("id").alias("a"), F.col("model").alias("b")).union(_similar(pairs, sets, percent))
+    groups = components(spark, links, f"{path}/groups")
 
     named = equal.select("n", "f1", "f2", "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
     named = named.withColumn("component", F.coalesce("component", "first")).drop("first")

@@ -64,6 +64,25 @@ def test_invented_copies(spark, width, percent):
     assert found(near_copies(docs.repartition(4), width, percent)) == groups(texts, width, percent)
 
 
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
+def test_copies_at_the_edge_of_similarity(spark, width, percent):
+    """Invented copies of one text: many differ just too much, some share changes."""
+    rng = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(150)]
+    changes = [(int(rng.integers(150)), f"x{i}") for i in range(40)]
+    texts = {}
+    for i in range(500):
+        copy = list(base)
+        for _ in range(rng.integers(1, 6)):
+            at, word = changes[rng.integers(40)] if rng.random() < 0.6 else (rng.integers(150), f"y{i}")
+            copy[at] = word
+        texts[i] = " ".join(copy[:len(copy) - rng.integers(0, 4)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = groups(texts, width, percent)
+    assert len({g for _, g in expected.values()}) > 5
+    assert found(near_copies(docs, width, percent)) == expected
+
+
 def test_no_documents(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
