@@ -57,7 +57,8 @@ def text_shape(text: Column) -> Column:
     def band(share: Column) -> Column:
         return F.coalesce(F.size(F.filter(edges, lambda edge: edge <= share)), F.lit(0))
 
-    return F.array(*(band(count_of(text, signs) / length) for signs in FEATURES.values()))
+    # the shares are values of an array here, so that none is counted again for each edge
+    return F.transform(F.array(*(count_of(text, signs) / length for signs in FEATURES.values())), band)
 
 
 def learn_domains(shapes: DataFrame, labels: DataFrame, domains: list[str], id_column: str = "doc_id") -> np.ndarray:
@@ -136,7 +137,10 @@ def document_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     shapes = docs.sparkSession.read.parquet(work_path)
     model = learn_domains(shapes, labels, list(targets), id_column)
     members = shapes.withColumn("member", membership(F.col("shape"), model)).drop("shape")
-    pull = fit_rates(members, list(targets.values()), least)
+    # texts of one shape have one rate, and there are only so many shapes
+    per_shape = shapes.groupBy("shape").agg(F.sum("tokens").alias("tokens")).select("tokens", membership(F.col("shape"), model).alias("member"))
+    per_shape.write.parquet(f"{work_path}-sums")
+    pull = fit_rates(docs.sparkSession.read.parquet(f"{work_path}-sums"), list(targets.values()), least)
     return members.withColumn("rate", rate_of(F.col("member"), pull, least)), model, pull
 
 
@@ -146,9 +150,11 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], work_path
     whole numbers is settled by a hash of the id, the same on every run. With
     least 1, no document is lost."""
     _, model, pull = document_rates(docs, labels, targets, work_path, least, id_column, text_column)
-    rate = rate_of(membership(text_shape(F.col(text_column)), model), pull, least)
     chance = F.pmod(F.xxhash64(id_column), F.lit(1 << 20)) / (1 << 20)
-    rates = docs.withColumn("__rate", rate)
+    # a column for each step, so that a text is read for its shape only once
+    shapes = docs.withColumn("__shape", text_shape(F.col(text_column)))
+    members = shapes.withColumn("__member", membership(F.col("__shape"), model)).drop("__shape")
+    rates = members.withColumn("__rate", rate_of(F.col("__member"), pull, least)).drop("__member")
     times = (F.floor("__rate") + F.when(chance < F.col("__rate") - F.floor("__rate"), 1).otherwise(0)).cast("int")
     return rates.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).drop("__copy", "__rate")
 
