@@ -76,8 +76,9 @@ class Encoder:
         last line break in front of a word."""
         if not self.by_word:
             return offsets[:-1][np.diff(offsets) > 0]
-        before_word = np.ones(len(data), bool)
+        before_word = np.zeros(len(data), bool)
         before_word[:-1] = (data[1:] > 0x20) & ~_WIDE_SPACE[data[1:]]
+        before_word[offsets[1:][np.diff(offsets) > 0] - 1] = False  # no word follows the end of a text
         begins = np.zeros(len(data) + 1, bool)
         begins[np.flatnonzero((data == 0x20) & before_word)] = True
         breaks = np.flatnonzero((data == 0x0A) & before_word)

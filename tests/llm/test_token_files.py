@@ -18,6 +18,9 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = ["", None, " ", "a", "a  b\n\n c", "\n", "end.\nNext\n\n\nlast \n", "tab\t\tx \t y", "wide   x  y  　 z",
        "don't we'll I'M", "12 345,6 7", "ß ä ñ 漢字 😀 x", "<|endoftext|> and <|endoftext|>", "x" * 5000, "word " * 4000,
        " leading", "trailing ", "a\r\n b\r\nc", "\x1c x\x85 y", "same", "same"]
+#: Invented texts that end in white space; the next text begins with a word or with more of it.
+ENDINGS = [f"{word}{end}" for end in ("\n\n", "\n\n\n", "  ", "   ", " \n", "\n ", " \n\n", "\n\n  ", "\t\n", "\r\n\r\n", "\u3000\n\n")
+           for word in ("end.", "", "\n\nend")]
 
 
 def expected(rows: list[tuple[int | None, str | None]]) -> list[tuple]:
@@ -38,6 +41,14 @@ def test_odd_texts(spark):
     assert sorted((tuple(r) for r in got), key=lambda r: r[1]) == expected(rows)
 
 
+def test_white_space_at_the_end(spark):
+    rows = list(enumerate(ENDINGS))
+    path = fresh_work_path(spark, "token-test")
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), path, FILE)
+    got = read_token_files(spark, path, FILE, with_ids=True).collect()
+    assert sorted((tuple(r) for r in got), key=lambda r: r[1]) == expected(rows)
+
+
 def test_empty_table(spark):
     path = fresh_work_path(spark, "token-test")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, FILE)
