@@ -7,9 +7,10 @@ cost counts the padding that will remain, a fixed cost per sequence and the
 higher price of attention in long sequences. At the end each sequence is cut
 down to the shortest permitted length that holds its contents.
 
-Lengths are counted in words with the white space behind them. A document
-longer than the longest permitted length is cut into pieces, so every word is
-packed exactly once and the pieces joined give the text again. Pieces are dealt
+Lengths are counted in token ids, without any id between documents. A document
+longer than the longest permitted length is cut into pieces, between words
+where it has any; the pieces joined give the text again, and each has the
+length that the tokenizer gives it by itself. Pieces are dealt
 evenly into shards of about SHARD_ROWS, each packed by one task; only a shard's
 last sequences could have been fuller.
 
@@ -30,12 +31,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from classpulse.llm.token_files import encoder_of, tokenizer_path
+from classpulse.session import fresh_work_path
 from classpulse.sources.tables import read_table
 
 CAPACITIES = (512, 1024, 2048, 4096)
 #: Cost of one more sequence in tokens, and of a token for each token of its sequence.
 SEQUENCE_COST, LENGTH_COST = 16, 2**-18
 SHARD_ROWS = 20_000
+BATCH_PIECES = 2_000
 PLACED = ("sequence", "position", "capacity")
 
 
@@ -81,20 +85,46 @@ def best_fit(lengths: np.ndarray, capacities: tuple[int, ...] = CAPACITIES) -> t
     return sequence, position, permitted[np.searchsorted(permitted, np.array(filled, np.int64))][sequence]
 
 
-def pieces(docs: DataFrame, longest: int, text_column: str = "text") -> DataFrame:
-    """Documents cut into pieces of at most ``longest`` words, with columns
-    piece (from 0) and n_words; the text column holds the piece."""
-    words = F.split(F.col(text_column), r"(?<=\s)(?=\S)")
-    n = F.when(F.length(text_column) > 0, F.size(words)).otherwise(0)
-    part = F.when(F.col("n_words") <= longest, F.col(text_column)).otherwise(
-        F.array_join(F.slice(words, F.col("piece") * longest + 1, F.lit(longest)), ""))
-    whole = docs.drop("piece", "n_words").withColumn("n_words", n)
-    cut = whole.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("n_words") / longest).cast("int") - 1))))
-    return cut.withColumn(text_column, part).withColumn(
-        "n_words", F.least(F.lit(longest), F.col("n_words") - F.col("piece") * longest))
-
-
-def pack(rows: DataFrame, length_column: str = "n_words", capacities: tuple[int, ...] = CAPACITIES,
+def pieces(docs: DataFrame, longest: int, tokenizer_file: str, text_column: str = "text", keep_text: bool = True) -> DataFrame:
+    """Documents cut into pieces of at most ``longest`` token ids, with columns
+    piece (from 0) and n_tokens; the text column holds the piece, or is left
+    out without keep_text."""
+    rows = docs.drop("piece", "n_tokens")
+    rows = rows.select(*(c for c in rows.columns if c != text_column), F.col(text_column).cast("string"))
+    schema = T.StructType([*rows.schema.fields[:len(rows.columns) - (not keep_text)],
+                           T.StructField("piece", T.IntegerType()), T.StructField("n_tokens", T.LongType())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_of(tokenizer_file)
+        for batch in batches:
+            texts, held = batch.column(batch.num_columns - 1), ([], [], [])
+
+            def out() -> pa.RecordBatch:
+                row, n = np.array(held[0], np.int64), pa.array(held[2], pa.int64())
+                columns = [c.take(pa.array(row)) for c in batch.columns[:-1]]
+                if keep_text:
+                    null = texts.is_null().to_numpy(zero_copy_only=False)[row]
+                    columns.append(pa.array([None if x else part.decode() for x, part in zip(null, held[1])], texts.type))
+                return pa.RecordBatch.from_arrays([*columns, pa.array(number, pa.int32()), n], schema.names)
+
+            number, last = [], -1
+            for row, part, n in encoder.split(texts, longest):
+                if len(number) >= BATCH_PIECES:
+                    yield out()
+                    number, held = [], ([], [], [])
+                count = count + 1 if row == last else 0
+                last = row
+                number.append(count)
+                held[0].append(row)
+                held[1].append(part if keep_text else b"")
+                held[2].append(n)
+            if number:
+                yield out()
+
+    return rows.mapInArrow(cut, schema)
+
+
+def pack(rows: DataFrame, length_column: str = "n_tokens", capacities: tuple[int, ...] = CAPACITIES,
          shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Add sequence, position and capacity to rows with lengths up to the largest capacity."""
     keep = [c for c in rows.columns if c.lower() not in PLACED]
@@ -119,7 +149,17 @@ def pack(rows: DataFrame, length_column: str = "n_words", capacities: tuple[int,
     return rows.repartition(shards).mapInArrow(place, schema)
 
 
-def document_packing(spark: SparkSession, root: str) -> DataFrame:
-    """Where every document, or piece of a long one, lies in the packed sequences."""
+def pack_texts(docs: DataFrame, work_path: str, tokenizer_file: str, keep_text: bool = True) -> DataFrame:
+    """Cut the texts of docs into pieces and pack these. The pieces are kept
+    under work_path, a new folder, so that each text is encoded only once."""
+    pieces(docs, max(CAPACITIES), tokenizer_file, keep_text=keep_text).write.parquet(work_path)
+    return pack(docs.sparkSession.read.parquet(work_path))
+
+
+def document_packing(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document, or piece of a long one, lies in the packed sequences.
+
+    tokenizer_dir defaults to the environment variable TOKENIZER_DIR.
+    """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return pack(pieces(docs, max(CAPACITIES)).select("doc_id", "piece", "n_words"))
+    return pack_texts(docs, fresh_work_path(spark, "text-pieces"), tokenizer_path(tokenizer_dir), keep_text=False)

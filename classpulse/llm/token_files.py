@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,8 +39,8 @@ from classpulse.sources.tables import read_table
 
 NO_ID = -2**63
 ENCODE_BYTES = 8 << 20
-#: Pieces up to this many bytes are remembered by a worker, and so many of them.
-CACHED_BYTES, CACHED_PIECES = 40, 600_000
+#: Pieces up to this many characters are remembered by a worker, and so many of them.
+CACHED_CHARS, CACHED_PIECES = 40, 600_000
 #: First bytes of the non-ASCII white-space characters, among others.
 _WIDE_SPACE = np.zeros(256, bool)
 _WIDE_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -65,7 +66,8 @@ class Encoder:
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not spec.get("normalizer"))
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[int, bytes] = {}
+        self.known: dict[int, bytes] = {}  # ids of a piece
+        self.sizes: dict[int, int] = {}  # how many ids it has
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, self.dtype).tobytes()
@@ -85,22 +87,30 @@ class Encoder:
         begins[breaks] = begins[breaks + 1] = begins[offsets] = True
         return np.flatnonzero(begins[:-1])
 
+    def _different(self, data: np.ndarray, starts: np.ndarray, known: dict) -> tuple[np.ndarray, list[int], dict[int, str]]:
+        """(number of each piece among the different ones; their hashes; the
+        texts of those not known yet, by number)."""
+        ends = np.append(starts[1:], len(data))
+        codes, pieces = pd.factorize(byte_hashes(data, starts, ends))
+        first = np.empty(len(pieces), np.int64)
+        first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
+        pieces, raw, a, z = pieces.tolist(), data.tobytes(), starts[first], ends[first]
+        return codes, pieces, {i: raw[a[i]:z[i]].decode() for i, x in enumerate(pieces) if x not in known}
+
+    @staticmethod
+    def _remember(known: dict, pieces: list[int], new: dict[int, str], results: dict) -> None:
+        if len(known) + len(new) > CACHED_PIECES:
+            known.clear()
+        known.update((pieces[i], results[i]) for i, text in new.items() if len(text) <= CACHED_CHARS)
+
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids of some texts in a row, each with end_id behind it; ids per text)."""
         for _, data, offsets in text_chunks(texts, ENCODE_BYTES):
             starts = self._cuts(data, offsets)
-            ends = np.append(starts[1:], len(data))
-            codes, pieces = pd.factorize(byte_hashes(data, starts, ends))
-            first = np.empty(len(pieces), np.int64)
-            first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
-            pieces = pieces.tolist()
-            new = [i for i, x in enumerate(pieces) if x not in self.known]
-            raw, a, z = data.tobytes(), starts[first], ends[first]
-            fresh = dict(zip(new, self._ids([raw[a[i]:z[i]].decode() for i in new])))
+            codes, pieces, new = self._different(data, starts, self.known)
+            fresh = dict(zip(new, self._ids([*new.values()])))
             found = [fresh[i] if i in fresh else self.known[x] for i, x in enumerate(pieces)]
-            if len(self.known) + len(new) > CACHED_PIECES:
-                self.known.clear()
-            self.known.update((pieces[i], x) for i, x in fresh.items() if z[i] - a[i] <= CACHED_BYTES)
+            self._remember(self.known, pieces, new, fresh)
             size = np.array([len(x) for x in found], np.int64) // self.dtype.itemsize
             flat, at = np.frombuffer(b"".join(found), self.dtype), np.append(0, np.cumsum(size))
             n = size[codes]
@@ -109,9 +119,64 @@ class Encoder:
             stop = upto[np.searchsorted(starts, offsets[1:], "left")]
             yield np.insert(ids, stop, end_id), np.diff(stop, prepend=0) + 1
 
+    def _count(self, texts: list[str]) -> list[int]:
+        return [len(x) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def split(self, texts: pa.Array, longest: int) -> Iterator[tuple[int, bytes, int]]:
+        """(row, part, ids of the part) for the parts of every text, in order.
+
+        A part has at most ``longest`` ids when it is encoded by itself. Texts
+        are cut in front of the white space before a word, where this changes
+        no id, and inside a word only if the word alone is too long.
+        """
+        for row, data, offsets in text_chunks(texts, ENCODE_BYTES):
+            starts = self._cuts(data, offsets)
+            codes, pieces, new = self._different(data, starts, self.sizes)
+            fresh = dict(zip(new, self._count([*new.values()])))
+            size = np.array([fresh[i] if i in fresh else self.sizes[x] for i, x in enumerate(pieces)], np.int64)
+            self._remember(self.sizes, pieces, new, fresh)
+            upto = np.append(0, np.cumsum(size[codes]))
+            bounds = np.searchsorted(starts, offsets, "left")
+            for i, (a, z) in enumerate(zip(bounds[:-1], bounds[1:])):
+                if upto[z] - upto[a] <= longest:
+                    yield row + i, data[offsets[i]:offsets[i + 1]].tobytes(), int(upto[z] - upto[a])
+                    continue
+                inner = np.arange(a + 1, z)
+                cuts = np.concatenate([[a], inner[np.isin(data[starts[inner]], (0x0A, 0x20))], [z]])
+                ids, places = upto[cuts], np.append(starts[cuts[:-1]], offsets[i + 1])
+                at = 0
+                while at < len(cuts) - 1:
+                    to = int(np.searchsorted(ids, ids[at] + longest, "right")) - 1
+                    if to > at:
+                        yield row + i, data[places[at]:places[to]].tobytes(), int(ids[to] - ids[at])
+                    else:
+                        to = at + 1
+                        for part, n in self._split_word(data[places[at]:places[to]].tobytes().decode(), longest):
+                            yield row + i, part.encode(), n
+                    at = to
+
+    def _split_word(self, word: str, longest: int) -> Iterator[tuple[str, int]]:
+        """Parts of a text without a better place to cut, and their ids."""
+        begins = [a for a, _ in self.tokenizer.encode(word, add_special_tokens=False).offsets]
+        at = 0
+        while at < len(word):
+            k = bisect_left(begins, at) + longest
+            end = max(at + 1, begins[k]) if k < len(begins) else len(word)
+            # a part can have more ids by itself than it had in the word
+            while (n := self._count([word[at:end]])[0]) > longest and end > at + 1:
+                end = at + max(1, (end - at) * longest // n)
+            yield word[at:end], n
+            at = end
+
+
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer file in a folder, by default the one that the environment
+    variable TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_file: str) -> Encoder:
+def encoder_of(tokenizer_file: str) -> Encoder:
     return Encoder(tokenizer_file)
 
 
@@ -124,7 +189,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     complete copy.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = _encoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, shard = encoder_of(tokenizer_file), TaskContext.get().partitionId()
         name, trial = f"shard-{shard:05d}", TaskContext.get().taskAttemptId()
         store, folder = pafs.FileSystem.from_uri(path)
         ids, sizes, out = [], [], None
@@ -168,7 +233,7 @@ def read_token_files(spark: SparkSession, path: str, tokenizer_file: str, with_i
     columns = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dtype, (store, folder) = _encoder(tokenizer_file).dtype, pafs.FileSystem.from_uri(path)
+        dtype, (store, folder) = encoder_of(tokenizer_file).dtype, pafs.FileSystem.from_uri(path)
         for batch in batches:
             for row in batch.to_pylist():
                 name = f"{folder}/shard-{row['shard']:05d}"
@@ -199,7 +264,7 @@ def document_token_files(spark: SparkSession, root: str, tokenizer_dir: str | No
 
     tokenizer_dir defaults to the environment variable TOKENIZER_DIR.
     """
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer_file = tokenizer_path(tokenizer_dir)
     path = fresh_work_path(spark, "token-files")
     write_token_files(read_table(spark, root, "documents"), path, tokenizer_file)
     return read_token_files(spark, path, tokenizer_file)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classpulse.llm import mixing, near_copies, packing, personal_data, toxicity
+from classpulse.llm import mixing, near_copies, packing, personal_data, token_files, toxicity
 from classpulse.session import fresh_work_path
 from classpulse.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The texts, long ones in pieces, each with its sequence and place in it."""
-    return packing.pack(packing.pieces(docs.select("doc_id", "text"), max(packing.CAPACITIES)))
+    return packing.pack_texts(docs.select("doc_id", "text"), fresh_work_path(spark, "text-pieces"), token_files.tokenizer_path())
 
 
 STAGES = [

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from classpulse.llm.token_files import tokenizer_path
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -29,8 +31,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ids = copies.select("doc_id")
     for name in ("mixing", "packing"):
         assert ids.join(kept[name], "doc_id", "left_anti").count() == 0
-    words = kept["mixing"].agg(F.sum(F.size(F.split("text", r"(?<=\s)(?=\S)")))).first()[0]
-    assert kept["packing"].agg(F.sum("n_words")).first()[0] == words
+    chars = [kept[name].agg(F.sum(F.length("text"))).first()[0] for name in ("mixing", "packing")]
+    assert chars[0] == chars[1]
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    for r in kept["packing"].orderBy(F.desc("n_tokens"), "doc_id").limit(50).collect():
+        assert r.n_tokens == len(tokenizer.encode(r.text, add_special_tokens=False).ids) <= r.capacity
 
 
 def test_odd_table(spark):

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from classpulse.llm.packing import CAPACITIES, best_fit, document_packing, pack, pieces
+from classpulse.llm.token_files import tokenizer_path
 
 
 def check(sequence, position, capacity, lengths) -> float:
@@ -33,17 +34,21 @@ def test_fill():
 
 
 def test_pieces_join_to_the_text(spark):
-    texts = {1: "one  two\nthree ", 2: None, 3: "", 4: " lead " + "w\t" * 10001, 5: "x" * 100000, 6: "\n \n"}
+    texts = {1: "one  two\nthree ", 2: None, 3: "", 4: " lead " + "w\t" * 10001, 5: "x" * 100000, 6: "\n \n",
+             7: "漢字かな交じり文😀" * 3000, 8: "end.\n\nNext  one\n \n" * 3000, 9: "\n" * 200001, 10: "some words\n\n\n" * 5000}
     docs = spark.createDataFrame([(i, t, 7) for i, t in texts.items()] + [(1, texts[1], 7)], "doc_id long, text string, sequence int")
-    rows = pack(pieces(docs, 4096), shard_rows=3).collect()
+    rows = pack(pieces(docs, 4096, tokenizer_path()), shard_rows=3).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_path())
     for i, text in texts.items():
         mine = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         if i == 1:
-            assert len(mine) == 2 and all(r.text == text and r.n_words == 3 for r in mine)
+            assert len(mine) == 2 and all(r.text == text for r in mine)
         else:
             assert (None if text is None else text) == (None if mine[0].text is None else "".join(r.text for r in mine))
-            assert sum(r.n_words for r in mine) == (0 if not text else len([*filter(None, re.split(r"(?<=\s)(?=\S)", text))]))
-    got = [np.array([r[c] for r in rows]) for c in ("sequence", "position", "capacity", "n_words")]
+            assert [r.piece for r in mine] == [*range(len(mine))]
+        for r in mine:
+            assert r.n_tokens == len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) <= 4096
+    got = [np.array([r[c] for r in rows]) for c in ("sequence", "position", "capacity", "n_tokens")]
     check(*got)
 
 
@@ -52,9 +57,9 @@ def test_documents(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = document_packing(spark, root).toPandas()
     assert set(got.doc_id) == {r.doc_id for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
-    assert check(*(got[c].to_numpy() for c in ("sequence", "position", "capacity", "n_words"))) > 0.97
+    assert check(*(got[c].to_numpy() for c in ("sequence", "position", "capacity", "n_tokens"))) > 0.97
 
 
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert pack(pieces(docs, 512)).count() == 0
+    assert pack(pieces(docs, 512, tokenizer_path())).count() == 0
