@@ -32,7 +32,9 @@ PATTERNS = {
     "card": r"[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/-]{20,200}+={0,2}(?![A-Za-z0-9_+/=-])",
+    # parts joined by dots are one token
+    "secret": (r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/-]{20,}+={0,2}(?![A-Za-z0-9_+/=-])"
+               r"(?:\.[A-Za-z0-9_+/-]++={0,2}(?![A-Za-z0-9_+/=-]))*+"),
 }
 #: A text without these characters or strings has no match of the kind.
 NEEDS = {"email": "%@%", "phone": "%+%"}

@@ -61,6 +61,17 @@ def test_added_kinds_need_their_checks_and_words(spark):
     assert got[3].masked == texts[3]
 
 
+def test_long_and_dotted_secrets_are_masked_whole(spark):
+    # Keys and tokens are made up for the test.
+    header, payload, signature = "eyJhbGciOiJIUzI1NiJ9", "eyJzdWIiOiIxMjM0In0" * 20, "c2lnbmF0dXJl_-0" * 3
+    texts = [f"api_key: {'k3Y' * 80} end", f"api_key: {'k3Y' * 20000}", f"token: {header}.{payload}.{signature}. Next",
+             f"commit {'k3Y' * 80}", "token " + "a1" * 10 + (".b2" * 20000) + "=c", "token " + ("a1" * 10 + ".") * 5000 + "==="]
+    docs = find_personal_data(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    got = {r.doc_id: r.masked for r in docs.select("doc_id", mask(docs.text, docs.spans).alias("masked")).collect()}
+    assert [got[i] for i in range(4)] == ["api_key: [SECRET] end", "api_key: [SECRET]", "token: [SECRET]. Next", texts[3]]
+    assert got[4] == "token [SECRET].b2=c" and got[5] == "token [SECRET].==="
+
+
 def test_mask_covers_overlaps_and_keeps_nulls(spark):
     rows = [(1, "é a@b.example x 10.0.0.1!"), (2, None), (3, "")]
     docs = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
