@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from classpulse.operators.tables import read_stored
 from classpulse.plans.contracts import contract_findings
 from classpulse.plans.crm import deal_rows, read_funnels, stage_map_of
-from classpulse.plans.finance import TRACKING_SCHEMA, late_fee_columns, upsert_tracking
+from classpulse.plans.finance import TRACKING_SCHEMA, late_fee_columns, latest_edits, upsert_tracking
 from classpulse.plans.reports import LEDGER_SCHEMA, ingest_reports, parse_grid
 from classpulse.plans.students import risk_of
 from classpulse.session import fresh_work_path
@@ -179,3 +179,12 @@ def test_risk_levels(spark):
     got = {r.class_id: (r.score, r.factors, r.level) for r in risk_of(df).collect()}
     assert got == {"c": (10, 1, "critical"), "d": (2, 1, "attention"), "e": (1, 1, "attention"),
                    "f": (4, 2, "critical"), "g": (0, 0, "ok")}
+
+
+def test_edits_of_one_time_count_by_their_id(spark):
+    at = dt.datetime(2026, 5, 1, 12)
+    log = [("2", "Cancelado", None, at), ("1", "Pago", "x", at), ("3", None, "a", at), ("0", None, None, at + dt.timedelta(hours=1))]
+    edits = spark.createDataFrame([(i, "s", "HP", dt.date(2026, 4, 1), *rest) for i, *rest in log],
+                                  "edit_id string, student_id string, branch string, oldest_maturity date, status string, notes string, edited_at timestamp")
+    got = upsert_tracking(spark.createDataFrame([], TRACKING_SCHEMA), latest_edits(edits)).collect()
+    assert [tuple(r)[2:5] for r in got] == [("2026-04-01", "Cancelado", "a")]
