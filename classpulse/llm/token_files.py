@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -38,9 +39,9 @@ from classpulse.session import fresh_work_path
 from classpulse.sources.tables import read_table
 
 NO_ID = -2**63
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 1 << 20
 #: Pieces up to this many characters are remembered by a worker, and so many of them.
-CACHED_CHARS, CACHED_PIECES = 40, 600_000
+CACHED_CHARS, CACHED_PIECES = 24, 150_000
 #: First bytes of the non-ASCII white-space characters, among others.
 _WIDE_SPACE = np.zeros(256, bool)
 _WIDE_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -65,6 +66,8 @@ class Encoder:
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not spec.get("normalizer"))
+        marks = [re.escape(token["content"].encode()) for token in spec.get("added_tokens") or []]
+        self.marks = re.compile(b"|".join(marks) or b"(?!)")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[int, bytes] = {}  # ids of a piece
         self.sizes: dict[int, int] = {}  # how many ids it has
@@ -81,6 +84,7 @@ class Encoder:
         before_word = np.zeros(len(data), bool)
         before_word[:-1] = (data[1:] > 0x20) & ~_WIDE_SPACE[data[1:]]
         before_word[offsets[1:][np.diff(offsets) > 0] - 1] = False  # no word follows the end of a text
+        before_word[[m.start() - 1 for m in self.marks.finditer(data.tobytes()) if m.start()]] = False  # nor does one in front of a mark
         begins = np.zeros(len(data) + 1, bool)
         begins[np.flatnonzero((data == 0x20) & before_word)] = True
         breaks = np.flatnonzero((data == 0x0A) & before_word)

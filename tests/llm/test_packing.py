@@ -35,7 +35,8 @@ def test_fill():
 
 def test_pieces_join_to_the_text(spark):
     texts = {1: "one  two\nthree ", 2: None, 3: "", 4: " lead " + "w\t" * 10001, 5: "x" * 100000, 6: "\n \n",
-             7: "漢字かな交じり文😀" * 3000, 8: "end.\n\nNext  one\n \n" * 3000, 9: "\n" * 200001, 10: "some words\n\n\n" * 5000}
+             7: "漢字かな交じり文😀" * 3000, 8: "end.\n\nNext  one\n \n" * 3000, 9: "\n" * 200001, 10: "some words\n\n\n" * 5000,
+             11: "end.\n\n<|endoftext|>  next " * 2000}
     docs = spark.createDataFrame([(i, t, 7) for i, t in texts.items()] + [(1, texts[1], 7)], "doc_id long, text string, sequence int")
     rows = pack(pieces(docs, 4096, tokenizer_path()), shard_rows=3).collect()
     tokenizer = Tokenizer.from_file(tokenizer_path())

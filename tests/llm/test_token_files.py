@@ -21,6 +21,9 @@ ODD = ["", None, " ", "a", "a  b\n\n c", "\n", "end.\nNext\n\n\nlast \n", "tab\t
 #: Invented texts that end in white space; the next text begins with a word or with more of it.
 ENDINGS = [f"{word}{end}" for end in ("\n\n", "\n\n\n", "  ", "   ", " \n", "\n ", " \n\n", "\n\n  ", "\t\n", "\r\n\r\n", "\u3000\n\n")
            for word in ("end.", "", "\n\nend")]
+#: Invented texts with the tokenizer's own marker between them.
+MARKED = [f"end.{before}<|endoftext|>{after}next <|endof text|>" for before in ("", " ", "  ", "\n", "\n\n", " \n\n", "\n\n ", "\t ")
+          for after in ("", " ", "  ", "\n\n", "\n \n", "<|endoftext|>", "\n\n<|endoftext|>\n\n")]
 
 
 def expected(rows: list[tuple[int | None, str | None]]) -> list[tuple]:
@@ -41,8 +44,9 @@ def test_odd_texts(spark):
     assert sorted((tuple(r) for r in got), key=lambda r: r[1]) == expected(rows)
 
 
-def test_white_space_at_the_end(spark):
-    rows = list(enumerate(ENDINGS))
+@pytest.mark.parametrize("texts", [ENDINGS, MARKED])
+def test_white_space_at_the_end_and_around_marks(spark, texts):
+    rows = list(enumerate(texts))
     path = fresh_work_path(spark, "token-test")
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), path, FILE)
     got = read_token_files(spark, path, FILE, with_ids=True).collect()
