@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from classpulse.functions.stages import word_stage
 from classpulse.operators.lookup import first_source_wins
 from classpulse.operators.snapshots import latest_per_key, rank_dates, recent_dates
-from classpulse.operators.tables import read_stored
+from classpulse.operators.tables import read_stored, replace_slice
 from classpulse.session import tables_path
 from classpulse.sources.schemas import struct_type
 from classpulse.sources.tables import Tables
@@ -67,12 +67,9 @@ def cancellation_detection(spark: SparkSession, root: str, today=TODAY,
     target = table or tables_path(spark, root, "cancellations")
     rows = detect_cancellations(t.students, t.diary_checks, t.attendance, t.grades, today)
     schema = struct_type("cancellations")
-    # written to the day's own folder, so that a rerun without findings clears it
-    day = F.lit(today).cast("date").cast("string")
-    folder = spark.range(1).select(day).first()[0]
-    rows.select(*schema.names).drop("run_date").write.mode("overwrite").parquet(f"{target}/run_date={folder}")
-    return read_stored(spark, target, schema) \
-        .filter(F.col("run_date") == F.lit(today).cast("date")).select(*schema.names)
+    # a rerun without findings clears the day
+    replace_slice(rows.select(*schema.names), target, ["run_date"], cleared=[{"run_date": today}])
+    return read_stored(spark, target, schema, only={"run_date": today})
 
 
 CANCELLATION_DETECTION_SQL = """

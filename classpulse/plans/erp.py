@@ -282,9 +282,8 @@ def write_snapshot_slice(spark, rows: DataFrame, table_name: str, path: str) ->
     from classpulse.sources.schemas import struct_type
     schema = struct_type(table_name)
     out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    replace_slice(out, path, ["date", "branch"])
-    days = out.select("date").distinct()
-    return read_stored(spark, path, schema).join(days, "date", "left_semi").select(*schema.names)
+    written = replace_slice(out, path, ["date", "branch"])
+    return read_stored(spark, path, schema, only={"date": {keys["date"] for keys in written}})
 
 
 def student_snapshot_load(spark, classes, details, students, semester, today, path) -> DataFrame:

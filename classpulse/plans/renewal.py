@@ -61,7 +61,7 @@ def capture_baseline(spark: SparkSession, root: str, baseline_path: str, ending=
         .withColumn("captured_at", F.current_timestamp())
     if rows.isEmpty():
         raise RuntimeError(f"no student snapshot on or before {milestone}; baseline not captured")
-    rows.write.mode("append").partitionBy("ending_semester").parquet(baseline_path)
+    replace_slice(rows, baseline_path, ["ending_semester"])
     return read_stored(spark, baseline_path, schema) \
         .filter(F.col("ending_semester") == F.lit(ending)).select(*BASELINE_COLUMNS)
 

@@ -38,7 +38,7 @@ EVENT_KEY = ["branch", "semester", "student_name", "event_date"]
 LEDGER_SCHEMA = T.StructType([
     T.StructField("file_id", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("rows", T.LongType()), T.StructField("message", T.StringType()),
-    T.StructField("processed_at", T.TimestampType()),
+    T.StructField("processed_at", T.TimestampType()), T.StructField("arrived_at", T.TimestampType()),
 ])
 
 
@@ -122,16 +122,13 @@ def file_events(parsed: DataFrame) -> DataFrame:
     return best.select("file_id", *EVENT_KEY, "_r.row_idx", *[f"_r.{c}" for c in rest])
 
 
-def merge_events(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Scoped merge: per (branch, semester) present in ``incoming``, the rows of
-    the last file (greatest file_id) replace the stored rows of that scope;
-    other scopes keep their stored rows. Scopes compare null-safe."""
-    winners = incoming.groupBy(*SCOPE).agg(F.max("file_id").alias("file_id"))
-    fresh = incoming.join(winners, [incoming[c].eqNullSafe(winners[c]) for c in SCOPE]
-                          + [incoming["file_id"] == winners["file_id"]], "left_semi")
-    scopes = winners.select(*SCOPE)
-    kept = stored.join(scopes, [stored[c].eqNullSafe(scopes[c]) for c in SCOPE], "left_anti")
-    return kept, fresh
+def last_file_events(events: DataFrame) -> DataFrame:
+    """The events that count for each (branch, semester): those of the last file
+    with any, by ``arrived_at``, then file_id. Scopes compare null-safe."""
+    last = F.max(F.struct("arrived_at", "file_id"))["file_id"]
+    winners = events.groupBy(*SCOPE).agg(last.alias("file_id"))
+    return events.join(winners, [events[c].eqNullSafe(winners[c]) for c in SCOPE]
+                       + [events["file_id"] == winners["file_id"]], "left_semi")
 
 
 def _stamp(fresh: DataFrame) -> DataFrame:
@@ -144,6 +141,7 @@ def ledger_rows(grid: DataFrame, parsed: DataFrame) -> DataFrame:
     message if it names no branch), 'error' when it has neither branch nor
     events, else 'empty'."""
     files = grid.groupBy("file_id").agg(
+        F.max("arrived_at").alias("arrived_at"),
         F.max(F.when(F.col("row_idx") == 0, strip_ws(F.col("c8")))).alias("_branch"))
     counts = parsed.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
     j = files.join(counts, "file_id", "left")
@@ -153,7 +151,7 @@ def ledger_rows(grid: DataFrame, parsed: DataFrame) -> DataFrame:
     return j.select("file_id", status.alias("status"),
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                     F.when(nameless, F.lit("no branch in row 0")).alias("message"),
-                    F.current_timestamp().alias("processed_at"))
+                    F.current_timestamp().alias("processed_at"), "arrived_at")
 
 
 def ingest_reports(spark: SparkSession, grid: DataFrame, store_path: str,
@@ -162,8 +160,13 @@ def ingest_reports(spark: SparkSession, grid: DataFrame, store_path: str,
     the stored exit events and record a ledger row per file.
 
     Only the touched (branch, semester) partitions of the store are rewritten;
-    events of a report that names no branch are stored without one. Returns the whole stored table after the merge.
+    events of a report that names no branch are stored without one. Of several
+    files for one scope the last one counts, by the grid's ``arrived_at`` (a
+    timestamp) if it has this column, else by file_id. Returns the whole stored
+    table after the merge.
     """
+    if "arrived_at" not in grid.columns:
+        grid = grid.withColumn("arrived_at", F.lit(None).cast("timestamp"))
     seen = read_stored(spark, ledger_path, LEDGER_SCHEMA).select("file_id")
     new_grid = grid.join(seen, "file_id", "left_anti")
     parsed = parse_grid(new_grid)
@@ -171,11 +174,9 @@ def ingest_reports(spark: SparkSession, grid: DataFrame, store_path: str,
     # The ledger decides which files merge and is appended after the merge,
     # so it is computed once and its lineage cut with a reliable checkpoint.
     ledger = ledger_rows(new_grid, parsed).checkpoint()
-    good = ledger.filter(F.col("status") == "ok").select("file_id")
-    events = file_events(parsed.join(good, "file_id", "left_semi"))
+    good = ledger.filter(F.col("status") == "ok").select("file_id", "arrived_at")
+    events = file_events(parsed).join(good, "file_id")
     schema = struct_type("exit_events")
-    stored = read_stored(spark, store_path, schema)
-    _, fresh = merge_events(stored, events)
-    replace_slice(_stamp(fresh).select(*schema.names), store_path, SCOPE)
+    replace_slice(_stamp(last_file_events(events)).select(*schema.names), store_path, SCOPE)
     ledger.write.mode("append").parquet(ledger_path)
     return read_stored(spark, store_path, schema)

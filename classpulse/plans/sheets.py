@@ -44,7 +44,7 @@ def load_sheet(spark: SparkSession, csv_path: str, name: str, today, table: str)
     if name in DATED:
         replace_slice(rows, table, ["date"])
     else:
-        rows.write.mode("overwrite").parquet(table)
+        replace_slice(rows, table, ["branch"], cleared=[{}])
     return read_stored(spark, table, struct_type(name))
 
 

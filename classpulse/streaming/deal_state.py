@@ -1,15 +1,16 @@
 """Current deal state maintained from a stream of daily deal snapshot files.
 
-Each micro-batch is reduced to one row per deal (greatest date), then merged
-with the stored state of the deals it touches: the state table is bucketed
-by a hash of ``deal_id`` and only the touched buckets are rewritten, so the
-cost of a batch follows the batch, not the history. Late rows of older days
-lose against the stored newer state, and replaying a batch after a restart
-rewrites the same buckets with the same rows.
+Each micro-batch is reduced to one row per deal (greatest date) and added to the
+state table as a slice of its own, so the cost of a batch follows the batch and
+not the history. The state is the newest row of each deal over all slices: late
+rows of older days lose against newer ones, and a batch repeated after a restart
+adds rows that change nothing. ``compact`` merges the slices from time to time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,39 +19,47 @@ from classpulse.operators.snapshots import latest_per_key
 from classpulse.operators.tables import read_stored, replace_slice
 from classpulse.sources.schemas import struct_type
 
-STATE_BUCKETS = 64
+#: Slices that may gather before a run of the stream merges them.
+MAX_PARTS = 32
+
+
+def _parts(spark: SparkSession, state_path: str) -> DataFrame:
+    return read_stored(spark, state_path, struct_type("leads").add("part", T.StringType()))
+
+
+def _add(rows: DataFrame, state_path: str, cleared: list[dict] = ()) -> None:
+    columns = struct_type("leads").names
+    newest = latest_per_key(rows.select(*columns), ["deal_id"], "date")
+    replace_slice(newest.withColumn("part", F.lit(uuid.uuid4().hex)), state_path, ["part"], cleared)
+
+
+def merge_batch(batch: DataFrame, state_path: str) -> None:
+    """Add the newest row per deal of one micro-batch to the state table."""
+    _add(batch, state_path)
 
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("deal_id"), F.lit(n)).cast("int").alias("bucket")
+def current_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The newest row of every deal seen so far."""
+    return latest_per_key(_parts(spark, state_path).drop("part"), ["deal_id"], "date")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str,
-                buckets: int = STATE_BUCKETS) -> None:
-    """Merge one micro-batch into the state table, rewriting only the buckets it touches."""
-    cols = list(struct_type("leads").names)
-    stored_schema = struct_type("leads").add("bucket", T.IntegerType())
-    newest = latest_per_key(batch.select(*cols), ["deal_id"], "date").select(*cols, _bucket(buckets))
-    newest = newest.persist()
-    touched = [r[0] for r in newest.select("bucket").distinct().collect()]
-    stored = read_stored(spark, state_path, stored_schema)
-    old = stored.filter(F.col("bucket").isin(touched)).select(*cols, "bucket")
-    merged = latest_per_key(old.unionByName(newest), ["deal_id"], "date")
-    # Replaying this batch after a failure gives the same buckets: the merge
-    # keeps the greatest date per deal, whatever state it starts from.
-    replace_slice(merged.repartition("bucket"), state_path, ["bucket"])
-    newest.unpersist()
+def compact(spark: SparkSession, state_path: str, max_parts: int = MAX_PARTS) -> None:
+    """Merge the slices of the state table into one if there are more than ``max_parts``."""
+    parts = _parts(spark, state_path)
+    if parts.select("part").distinct().count() > max_parts:
+        _add(parts, state_path, cleared=[{}])
 
 
 def run_deal_state_stream(spark: SparkSession, source: str, state_path: str, checkpoint: str,
-                          files_per_batch: int = 1, buckets: int = STATE_BUCKETS) -> DataFrame:
+                          files_per_batch: int = 1, max_parts: int = MAX_PARTS) -> DataFrame:
     """Process every snapshot file available under ``source`` (trigger
-    available-now), restartable from ``checkpoint``; returns the state table."""
+    available-now), restartable from ``checkpoint``; returns the current state."""
     stream = (spark.readStream.schema(struct_type("leads"))
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
     q = (stream.writeStream
-         .foreachBatch(lambda df, _id: merge_batch(spark, df, state_path, buckets))
+         .foreachBatch(lambda df, _id: merge_batch(df, state_path))
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_stored(spark, state_path, struct_type("leads")).select(*struct_type("leads").names)
+    compact(spark, state_path, max_parts)
+    return current_state(spark, state_path)

@@ -3,7 +3,8 @@
 Every landed file holds the cells of whole reports; each micro-batch is
 parsed and merged exactly as the batch ingest does, with the same ledger.
 Stream progress lives in the checkpoint and the ledger skips files already
-processed, so a stop and restart never applies a file twice.
+processed, so a stop and restart never applies a file twice. Files count in
+the order in which they were landed, also within a micro-batch.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ def run_report_stream(spark: SparkSession, landing: str, store_path: str, ledger
     """Ingest every grid file available under ``landing`` (trigger
     available-now) and return the stored exit events."""
     stream = (spark.readStream.schema(GRID_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+              .option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+              .select("*", F.col("_metadata.file_modification_time").alias("arrived_at")))
     q = (stream.writeStream
          .foreachBatch(lambda df, _id: ingest_reports(spark, df, store_path, ledger_path))
          .option("checkpointLocation", checkpoint)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from classpulse.operators.fill import carry_forward
 from classpulse.operators.lookup import first_source_wins
@@ -14,6 +16,15 @@ from classpulse.operators.tables import read_stored, replace_slice
 from classpulse.session import fresh_work_path
 
 
+def struct_of(columns: str) -> T.StructType:
+    return T.StructType([T.StructField(name, {"string": T.StringType(), "long": T.LongType(), "date": T.DateType()}[kind])
+                         for name, kind in (c.split() for c in columns.split(", "))])
+
+
+def rows_of(df) -> list[tuple]:
+    return sorted(tuple(r) for r in df.collect())
+
+
 def test_latest_per_key_matches_brute_force(spark):
     rnd = random.Random(7)
     rows = []
@@ -79,7 +90,6 @@ def test_replace_slice_is_idempotent(spark):
     replace_slice(base, path, ["date"])
     new = spark.createDataFrame([(dt.date(2026, 6, 30), "x", 9), (dt.date(2026, 6, 30), "x", 9)],
                                 schema)
-    from pyspark.sql import types as T
     st = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
                        T.StructField("date", T.DateType())])
 
@@ -96,6 +106,52 @@ def test_replace_slice_is_idempotent(spark):
     assert table() == once
 
 
+def test_a_stopped_write_leaves_the_old_table(spark, monkeypatch):
+    from classpulse.operators import tables
+    path, schema = fresh_work_path(spark, "stopped"), struct_of("branch string, v long")
+    replace_slice(spark.createDataFrame([("a", 1), ("b", 2)], schema), path, ["branch"])
+    before = read_stored(spark, path, schema)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    more = before.selectExpr("branch", "v + 10 as v")
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            replace_slice(more, path, ["branch"])
+    assert rows_of(read_stored(spark, path, schema)) == [("a", 1), ("b", 2)]
+    replace_slice(more, path, ["branch"])
+    assert rows_of(read_stored(spark, path, schema)) == [("a", 11), ("b", 12)]
+    assert rows_of(before) == [("a", 1), ("b", 2)]  # a reader of the old version goes on
+    assert len(tables.unused_folders(spark, path)) == 4
+
+
+def test_blank_missing_and_odd_keys_are_slices_of_their_own(spark):
+    path, schema = fresh_work_path(spark, "keys"), struct_of("branch string, semester string, v long")
+    odd = ["", None, " ", "a&b=c/d", "São%20 José", "semester=x"]
+    replace_slice(spark.createDataFrame([(b, s, 1) for b in odd for s in ("1", None)], schema), path, ["branch", "semester"])
+    replace_slice(spark.createDataFrame([("", None, 2), (None, "1", 3), ("a&b=c/d", "1", 4)], schema), path, ["branch", "semester"])
+    expected = {(b, s): 1 for b in odd for s in ("1", None)} | {("", None): 2, (None, "1"): 3, ("a&b=c/d", "1"): 4}
+    got = read_stored(spark, path, schema).collect()
+    assert len(got) == len(expected) and {(r.branch, r.semester): r.v for r in got} == expected
+    assert {r.v for r in read_stored(spark, path, schema, only={"branch": ["", None], "semester": None}).collect()} == {1, 2}
+
+
+def test_slices_of_a_plain_folder_are_replaced_and_cleared(spark):
+    path, schema = fresh_work_path(spark, "plain"), struct_of("v long, branch string, day date")
+    rows = [(1, "A b", dt.date(2026, 6, 1)), (2, "A b", dt.date(2026, 6, 2)), (3, None, dt.date(2026, 6, 2))]
+    spark.createDataFrame(rows, schema).write.partitionBy("branch", "day").parquet(path)
+    replace_slice(spark.createDataFrame([(9, "A b", dt.date(2026, 6, 2))], schema), path, ["branch", "day"])
+    assert {r.v for r in read_stored(spark, path, schema).collect()} == {1, 3, 9}
+    assert {r.v for r in read_stored(spark, path, schema, only={"day": dt.date(2026, 6, 2)}).collect()} == {3, 9}
+    empty = spark.createDataFrame([], schema)
+    replace_slice(empty, path, ["branch", "day"], cleared=[{"day": "2026-06-02"}])
+    assert {r.v for r in read_stored(spark, path, schema).collect()} == {1}
+    replace_slice(empty, path, ["branch", "day"], cleared=[{}])
+    assert read_stored(spark, path, schema).count() == 0
+
+
 def test_first_source_wins(spark):
     a = spark.createDataFrame([("c1", "b1", "")], "class_id string, branch string, name string")
     b = spark.createDataFrame([("c1", "b1", "from b"), ("c2", "b1", "only b")],

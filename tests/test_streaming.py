@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from classpulse.operators.tables import read_stored
 from classpulse.plans.reports import LEDGER_SCHEMA
 from classpulse.session import fresh_work_path
 from classpulse.sources.schemas import struct_type
-from classpulse.streaming.deal_state import run_deal_state_stream
+from classpulse.streaming.deal_state import compact, current_state, merge_batch, run_deal_state_stream
 from classpulse.streaming.report_stream import failed_files, run_report_stream
 from tests.test_loads import FILE_A, grid_df, grid_rows
 
@@ -44,6 +46,27 @@ def test_deal_state_survives_restart_and_late_rows(spark):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in second.collect())
 
 
+def test_merging_the_state_changes_nothing(spark):
+    state = fresh_work_path(spark, "state")
+    for day in range(1, 6):
+        merge_batch(_deal_rows(spark, [{"date": dt.date(2026, 6, day), "deal_id": str(i), "status": f"s{day}"} for i in range(day)]), state)
+    before = sorted((r.deal_id, r.status) for r in current_state(spark, state).collect())
+    assert before == [(str(i), "s5") for i in range(5)]
+    compact(spark, state, max_parts=2)
+    assert sorted((r.deal_id, r.status) for r in current_state(spark, state).collect()) == before
+
+
+def test_of_two_reports_in_one_batch_the_later_one_counts(spark):
+    landing, store, ledger, ckpt = (fresh_work_path(spark, n) for n in ("grids", "events", "ledger", "rckpt"))
+    for name, file_id, hour in (("early", "z9", 9), ("late", "a1", 10)):
+        rows = [r | {"file_id": file_id} for r in FILE_A]
+        grid_df(spark, rows).coalesce(1).write.parquet(f"{landing}/{name}")
+        for part in glob.glob(f"{landing}/{name}/*.parquet"):
+            os.utime(part, (hour * 3600, hour * 3600))
+    run_report_stream(spark, landing + "/*", store, ledger, ckpt)
+    assert {r.source_filename for r in read_stored(spark, store, struct_type("exit_events")).collect()} == {"a1"}
+
+
 def test_report_stream_applies_each_file_once(spark):
     landing, store, ledger, ckpt = (fresh_work_path(spark, n)
                                     for n in ("grids", "events", "ledger", "rckpt"))
