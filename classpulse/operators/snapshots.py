@@ -48,6 +48,13 @@ def latest_snapshot(df: DataFrame, col: str = "date", upto: str | dt.date | None
     return df.filter(F.col(col) == max_date(df, col, upto))
 
 
+def latest_per_branch(df: DataFrame, col: str = "date") -> DataFrame:
+    """Rows dated the latest date of their own branch, so that a branch whose
+    last load failed still shows."""
+    days = df.groupBy("branch").agg(F.max(col).alias(col))
+    return df.join(days, ["branch", col], "left_semi")
+
+
 def as_of(df: DataFrame, target: str | dt.date, col: str = "date") -> DataFrame:
     """Rows of the latest snapshot on or before ``target`` with
     ``actual_snap_date`` and ``is_estimated`` (actual date differs from target)."""

@@ -14,6 +14,7 @@ from classpulse.session import build_session
 TABLES = [
     "leads", "tasks", "students", "attendance", "grades", "financials", "diary_checks",
     "exit_events", "report_grid", "crm_deals", "funnels", "contacts",
+    "leads_second", "erp_lessons", "collection_edits", "sheet_rows",
 ]
 
 
