@@ -126,7 +126,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, keys: lis
 
 def replace_slice(rows: DataFrame, path: str, keys: list[str], cleared: list[dict] = ()) -> list[dict[str, str | None]]:
     """Replace the stored rows of every key combination present in ``rows``,
-    and return these combinations.
+    and return these combinations. Without keys the table is one slice.
 
     Empty ``rows`` change nothing. Slices that fit one of ``cleared`` go even if
     no new rows take their place: ``{"run_date": day}`` clears a day, ``{}`` the
@@ -135,14 +135,14 @@ def replace_slice(rows: DataFrame, path: str, keys: list[str], cleared: list[dic
     spark = rows.sparkSession
     run = f"{RUNS}/{uuid.uuid4().hex}"
     named = [F.coalesce(F.concat(F.lit(f"{k}="), F.url_encode(F.col(k).cast("string"))), F.lit(k)) for k in keys]
-    rows.withColumn(SLICE, F.concat_ws("&", *named)).write.partitionBy(SLICE).parquet(f"{path}/{run}")
+    rows.withColumn(SLICE, F.concat_ws("&", *named) if keys else F.lit("all")).write.partitionBy(SLICE).parquet(f"{path}/{run}")
     added: list[Slice] = []
     for name in _listed(spark, f"{path}/{run}"):
         if name.startswith(f"{SLICE}="):
-            parts = (part.partition("=") for part in unquote(name[len(SLICE) + 1:]).split("&"))
+            parts = (part.partition("=") for part in unquote(name[len(SLICE) + 1:]).split("&") if keys)
             added.append(({k: unquote_plus(v) if has else None for k, has, v in parts}, f"{run}/{name}"))
     number, slices = _version(spark, path)
-    before = _plain_slices(spark, path, len(keys)) if slices is None else slices
+    before = _plain_slices(spark, path, max(1, len(keys))) if slices is None else slices
     gone, replaced = [_as_text(p) for p in cleared], [k for k, _ in added]
     after = [s for s in before if s[0] not in replaced and not any(_fits(s[0], p) for p in gone)] + added
     if added or after != before:
