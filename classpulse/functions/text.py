@@ -52,14 +52,26 @@ def _unmarked_key(s: str | None) -> str | None:
     return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn").upper()
 
 
+def _each_once(names: pd.Series, key) -> pd.Series:
+    """``key`` of every name, worked out once per different name of the batch."""
+    return names.map({name: key(name) for name in names.unique() if name is not None})
+
+
 @pandas_udf(T.StringType())
 def ascii_name_key(names: pd.Series) -> pd.Series:
     """Accent-free upper-case key of a name: canonical decomposition, every
     non-ASCII character dropped, upper-cased, outer white space trimmed."""
-    return names.map(_ascii_key, na_action="ignore")
+    return _each_once(names, _ascii_key)
 
 
 @pandas_udf(T.StringType())
 def unmarked_upper(names: pd.Series) -> pd.Series:
     """Canonical decomposition with combining marks removed, upper-cased."""
-    return names.map(_unmarked_key, na_action="ignore")
+    return _each_once(names, _unmarked_key)
+
+
+@pandas_udf(T.StringType())
+def person_key(names: pd.Series) -> pd.Series:
+    """Key that tells people apart whatever the case and accents of their names:
+    as ``unmarked_upper``, with outer white space trimmed."""
+    return _each_once(names, lambda name: _unmarked_key(name).strip())

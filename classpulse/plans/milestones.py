@@ -92,7 +92,7 @@ def current_students(milestones, students, attendance) -> DataFrame:
 def class_frame(milestones, grades, attendance, diary_checks) -> DataFrame:
     """Per milestone and grades (class_id, class_name, branch, stage) seen up
     to its date: that row's latest grade day, distinct students of the
-    (class, branch) on that day, mean attendance of the latest attendance
+    (class, branch) over the latest grade days of all its names, mean attendance of the latest attendance
     day, and the greatest teacher name seen in the class diaries up to the
     date."""
     m = _ms(milestones.select("ms_id", "ms_date"))
@@ -100,11 +100,10 @@ def class_frame(milestones, grades, attendance, diary_checks) -> DataFrame:
     lg = grade_days.join(m, F.col("date") <= F.col("ms_date")).groupBy(
         "ms_id", "class_id", "class_name", "branch", sql_stage("class_name").alias("stage")) \
         .agg(F.max("date").alias("grade_date"))
-    row_days = lg.select("ms_id", "class_id", "class_name", "branch",
-                         F.col("grade_date").alias("date"))
+    row_days = lg.select("ms_id", "class_id", "branch", F.col("grade_date").alias("date")).distinct()
     cs = grades.select("class_id", "branch", "date", "student_id") \
         .join(row_days, ["class_id", "branch", "date"]) \
-        .groupBy("ms_id", "class_id", "class_name", "branch") \
+        .groupBy("ms_id", "class_id", "branch") \
         .agg(F.countDistinct("student_id").alias("student_count"))
     att_day = day_as_of(milestones, attendance, "_att")
     cf = rows_on(att_day, "_att", attendance.select("date", "class_id", "branch", "pct_presence")) \
@@ -113,12 +112,7 @@ def class_frame(milestones, grades, attendance, diary_checks) -> DataFrame:
     ct = first_seen.join(m, F.col("_first") <= F.col("ms_date")) \
         .groupBy("ms_id", "class_id", "branch").agg(F.max("professor").alias("teacher"))
     keys = ["ms_id", "class_id", "branch"]
-    counts = cs.select(*[F.col(k).alias(f"_c_{k}") for k in keys + ["class_name"]], "student_count")
-    same_row = [F.col(k) == F.col(f"_c_{k}") for k in keys] + \
-        [F.col("class_name").eqNullSafe(F.col("_c_class_name"))]
-    with_counts = lg.join(counts, same_row, "left") \
-        .drop(*[f"_c_{k}" for k in keys + ["class_name"]])
-    return with_counts.join(cf, keys, "left").join(ct, keys, "left") \
+    return lg.join(cs, keys, "left").join(cf, keys, "left").join(ct, keys, "left") \
         .withColumn("class_code", class_code("class_name"))
 
 

@@ -19,6 +19,7 @@ from classpulse.functions.dates import in_period, month_label, semester_of_perio
 from classpulse.functions.numbers import count_when, round_half_up
 from classpulse.functions.text import non_blank
 from classpulse.operators.snapshots import latest_per_key
+from classpulse.plans.quality import report_code
 from classpulse.sources.tables import Tables
 
 PERIOD = "2026-05"
@@ -101,7 +102,7 @@ def conversions_by_period(t: Tables, periods: list[str], branch=None) -> DataFra
 
 def exits_by_period(t: Tables, periods: list[str], branch=None) -> DataFrame:
     """Exit events per month in ``periods``, each within its month's semester."""
-    e = _branch(t.exit_events, branch)
+    e = _branch(t.exit_events, branch and report_code(branch))
     e = e.filter(_in_periods("event_date", periods)
                  & (F.col("semester") == _semester_of_date("event_date")))
     return e.groupBy(_month("event_date")).agg(

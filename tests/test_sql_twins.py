@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from classpulse.plans import absences, branches, deal_history, load_gaps, people, receivables
 from classpulse.plans import commercial as C
 from classpulse.plans import crm as CR
 from classpulse.plans import deals as D
@@ -70,6 +71,18 @@ CASES = {
     "collection_tracking_list": (FI.collection_tracking_list, FI.COLLECTION_TRACKING_LIST_SQL),
     "stage_funnel_map": (CR.stage_funnel_map, CR.STAGE_FUNNEL_MAP_SQL),
     "cancellation_detection": (CA.cancellation_detection, CA.CANCELLATION_DETECTION_SQL),
+    "deal_change_history": (deal_history.deal_change_history, deal_history.DEAL_CHANGE_HISTORY_SQL),
+    "funnel_stage_flow": (deal_history.funnel_stage_flow, deal_history.FUNNEL_STAGE_FLOW_SQL),
+    "absence_streaks": (absences.absence_streaks, absences.ABSENCE_STREAKS_SQL),
+    "missed_load_report": (load_gaps.missed_load_report, load_gaps.MISSED_LOAD_REPORT_SQL),
+    "overdue_installment_history": (receivables.overdue_installment_history, receivables.OVERDUE_INSTALLMENT_HISTORY_SQL),
+    "collection_reconciliation": (receivables.collection_reconciliation, receivables.COLLECTION_RECONCILIATION_SQL),
+    "branch_overview": (branches.branch_overview, branches.BRANCH_OVERVIEW_SQL),
+    "teacher_scorecard": (branches.teacher_scorecard, branches.TEACHER_SCORECARD_SQL),
+    "exit_reconciliation": (people.exit_reconciliation, people.EXIT_RECONCILIATION_SQL),
+    "family_debts": (people.family_debts, people.FAMILY_DEBTS_SQL),
+    "lead_source_value": (people.lead_source_value, people.LEAD_SOURCE_VALUE_SQL),
+    "commercial_account_compare": (C.commercial_account_compare, C.COMMERCIAL_ACCOUNT_COMPARE_SQL),
     "snapshot_as_of": (SN.snapshot_as_of, SN.SNAPSHOT_AS_OF_SQL),
 }
 
