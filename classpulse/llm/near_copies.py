@@ -161,8 +161,10 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    one = pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    two = one.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    first = sets.join(pairs.select(F.col("a").alias("id")).distinct(), "id", "left_semi")
+    second = sets.join(pairs.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
+    one = pairs.join(first.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    two = one.join(second.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     both = F.size(F.array_intersect("x", "y"))
     return two.where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b")
 
@@ -171,15 +173,20 @@ def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
 
-def _differences(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _models(shared: DataFrame) -> DataFrame:
+    """(id, model) of every document."""
+    typical = shared.groupBy("shingle").agg(F.max_by("id", F.struct("typical", "id")).alias("model"))
+    met = shared.join(typical, "shingle").groupBy("id", "model").agg(F.count("*").alias("times"))
+    return met.groupBy("id").agg(F.max_by("model", F.struct("times", "model")).alias("model"))
+
+
+def _differences(models: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(id, n, m, model, apart, near): each document's model and its size, the
     shingles that only one of both has, and whether they link. Without a similar
     one, a document is its own model."""
-    typical = shared.groupBy("shingle").agg(F.max_by("id", F.struct("typical", "id")).alias("model"))
-    met = shared.join(typical, "shingle").groupBy("id", "model").agg(F.count("*").alias("times"))
-    models = met.groupBy("id").agg(F.max_by("model", F.struct("times", "model")).alias("model"))
-    both = (models.join(sets.withColumnRenamed("shingles", "x"), "id")
-            .join(sets.select(F.col("id").alias("model"), F.col("shingles").alias("y")), "model"))
+    chosen = models.select(F.col("model").alias("id")).distinct()
+    of_models = sets.join(chosen, "id", "left_semi").select(F.col("id").alias("model"), F.col("shingles").alias("y"))
+    both = models.join(sets.withColumnRenamed("shingles", "x"), "id").join(of_models, "model")
     n, apart = F.size("x"), F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
     rows = both.select("id", n.alias("n"), F.size("y").alias("m"), "model", apart.alias("apart"))
     differ, all_of = F.size("apart"), F.col("n") + F.col("m")
@@ -245,12 +252,14 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     asks = F.least(F.first("need"), F.lit(MAX_NEED), F.first(smallest))
     enough = shared.groupBy("id").agg(F.count("*").alias("has"), asks.alias("asks")).where("has >= asks")
     shared = kept(shared.join(enough.select("id"), "id"), "shared")
-    wanted = shared.select("id").distinct()
-    sets = kept(_sets(docs.join(wanted, "id").select("id", "text"), width), "sets")
+    # Tables of ids are written by themselves: as long as they are small, Spark
+    # sends them to the texts and sets instead of shuffling these.
+    models = kept(_models(shared), "models")
+    sets = kept(_sets(docs.join(models.select("id"), "id", "left_semi"), width), "sets")
 
-    differences = kept(_differences(shared, sets, percent), "differences")
+    differences = kept(_differences(models, sets, percent), "differences")
     labelled = shared.join(differences.select("id", F.col("model").alias("label")), "id")
-    pairs = _model_pairs(differences, percent).union(_all_pairs(labelled, percent).select("a", "b"))
+    pairs = kept(_model_pairs(differences, percent).union(_all_pairs(labelled, percent).select("a", "b")), "pairs")
     links = differences.where("near and id != model").select(F.col("id").alias("a"), F.col("model").alias("b")).union(_similar(pairs, sets, percent))
     groups = components(spark, links, f"{path}/groups")
 
