@@ -102,7 +102,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
 
     held = vectors.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>"))
     asked = queries.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>"))
-    n_blocks, n_asks = (max(1, -(-x.count() // size)) for x, size in ((held, BLOCK_ROWS), (asked, QUERY_ROWS)))
+    length = F.size("embedding")
+    usual = held.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
+    held, asked = (x.where(length == (usual["length"] if usual else 0)) for x in (held, asked))
+    n_blocks, n_asks = (max(1, -(-n // size)) for n, size in ((usual["count"] if usual else 0, BLOCK_ROWS), (asked.count(), QUERY_ROWS)))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     rows = (held.select("*", F.lit(False).alias("asks"), block(n_blocks).alias("block")).withColumn("ask", every(n_asks))

@@ -36,7 +36,8 @@ def test_odd_vectors(spark):
     rows = [(i, (rng.standard_normal(8) * rng.uniform(0.1, 5)).tolist()) for i in range(60)]
     rows += [(100, None), (101, [0.0] * 8), (102, [None] + [1.0] * 7), (103, [float("nan")] * 8), (104, [float("inf")] * 8), (105, [])]
     rows += [(i, rows[0][1]) for i in (200, 220, 240)]
-    table = spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id long, embedding array<double>, score string")
+    others = [(300, [1.0] * 7), (301, [9.0] * 9)]  # of another length than most
+    table = spark.createDataFrame([(i, v, "x") for i, v in rows + others], "vec_id long, embedding array<double>, score string")
     got = nearest(table, table.where("vec_id % 20 = 0"), 5).collect()
     expected = exact(rows, {i for i, _ in rows if i % 20 == 0}, 5)
     assert {r.query_id for r in got} == expected.keys()
