@@ -10,9 +10,10 @@ down to the shortest permitted length that holds its contents.
 Lengths are counted in token ids, without any id between documents. A document
 longer than the longest permitted length is cut into pieces, between words
 where it has any; the pieces joined give the text again, and each has the
-length that the tokenizer gives it by itself. Pieces are dealt
-evenly into shards of about SHARD_ROWS, each packed by one task; only a shard's
-last sequences could have been fuller.
+length that the tokenizer gives it by itself. Each task
+packs its pieces where they are, in shards of about SHARD_ROWS, and nothing is
+shuffled; only a shard's last sequences could have been fuller. Input in many
+small partitions is better coalesced first.
 
 Defined results: a null or empty text is one piece of length 0, which takes no
 room; repeated documents are packed as often as they occur; an empty table
@@ -32,7 +33,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from classpulse.llm.token_files import encoder_of, tokenizer_path
-from classpulse.session import fresh_work_path
 from classpulse.sources.tables import read_table
 
 CAPACITIES = (512, 1024, 2048, 4096)
@@ -131,29 +131,36 @@ def pack(rows: DataFrame, length_column: str = "n_tokens", capacities: tuple[int
     at = keep.index(length_column)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        lengths = np.concatenate([b.column(at).fill_null(0).to_numpy(zero_copy_only=False) for b in held])
-        sequence, position, capacity = best_fit(np.maximum(lengths, 0), capacities)
-        first, sequence = 0, sequence + (TaskContext.get().partitionId() << 32)
-        for b in held:
-            upto = first + b.num_rows
-            yield pa.RecordBatch.from_arrays([*b.columns, *(pa.array(x[first:upto], pa.int64()) for x in (sequence, position, capacity))],
-                                             [*keep, *PLACED])
-            first = upto
+        held, n, opened = [], 0, TaskContext.get().partitionId() << 32
+
+        def shard() -> Iterator[pa.RecordBatch]:
+            nonlocal opened
+            lengths = np.concatenate([b.column(at).fill_null(0).to_numpy(zero_copy_only=False) for b in held])
+            sequence, position, capacity = best_fit(np.maximum(lengths, 0), capacities)
+            first, sequence = 0, sequence + opened
+            opened = int(sequence.max()) + 1
+            for b in held:
+                upto = first + b.num_rows
+                yield pa.RecordBatch.from_arrays([*b.columns, *(pa.array(x[first:upto], pa.int64()) for x in (sequence, position, capacity))],
+                                                 [*keep, *PLACED])
+                first = upto
+
+        for batch in batches:
+            held, n = held + [batch] * (batch.num_rows > 0), n + batch.num_rows
+            if n >= shard_rows:
+                yield from shard()
+                held, n = [], 0
+        if held:
+            yield from shard()
 
     rows = rows.select(*keep)
-    shards = max(1, -(-rows.count() // shard_rows))
     schema = T.StructType([*rows.schema.fields, *(T.StructField(c, T.LongType()) for c in PLACED)])
-    return rows.repartition(shards).mapInArrow(place, schema)
+    return rows.mapInArrow(place, schema)
 
 
-def pack_texts(docs: DataFrame, work_path: str, tokenizer_file: str, keep_text: bool = True) -> DataFrame:
-    """Cut the texts of docs into pieces and pack these. The pieces are kept
-    under work_path, a new folder, so that each text is encoded only once."""
-    pieces(docs, max(CAPACITIES), tokenizer_file, keep_text=keep_text).write.parquet(work_path)
-    return pack(docs.sparkSession.read.parquet(work_path))
+def pack_texts(docs: DataFrame, tokenizer_file: str, keep_text: bool = True) -> DataFrame:
+    """Cut the texts of docs into pieces and pack these."""
+    return pack(pieces(docs, max(CAPACITIES), tokenizer_file, keep_text=keep_text))
 
 
 def document_packing(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -162,4 +169,4 @@ def document_packing(spark: SparkSession, root: str, tokenizer_dir: str | None =
     tokenizer_dir defaults to the environment variable TOKENIZER_DIR.
     """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return pack_texts(docs, fresh_work_path(spark, "text-pieces"), tokenizer_path(tokenizer_dir), keep_text=False)
+    return pack_texts(docs, tokenizer_path(tokenizer_dir), keep_text=False)

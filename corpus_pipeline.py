@@ -49,7 +49,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The texts, long ones in pieces, each with its sequence and place in it."""
-    return packing.pack_texts(docs.select("doc_id", "text"), fresh_work_path(spark, "text-pieces"), token_files.tokenizer_path())
+    return packing.pack_texts(docs.select("doc_id", "text"), token_files.tokenizer_path())
 
 
 STAGES = [
