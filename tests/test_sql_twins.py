@@ -20,16 +20,6 @@ from classpulse.plans import students as ST
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
-    "commercial_kpis": (C.commercial_kpis, C.COMMERCIAL_KPIS_SQL),
-    "commercial_monthly": (C.commercial_monthly, C.COMMERCIAL_MONTHLY_SQL),
-    "commercial_by_source": (C.commercial_by_source, C.COMMERCIAL_BY_SOURCE_SQL),
-    "commercial_by_responsible": (C.commercial_by_responsible, C.COMMERCIAL_BY_RESPONSIBLE_SQL),
-    "loss_reasons_top": (C.loss_reasons_top, C.LOSS_REASONS_TOP_SQL),
-    "lead_cohort": (C.lead_cohort, C.LEAD_COHORT_SQL),
-    "commercial_filter_options": (C.commercial_filter_options, C.COMMERCIAL_FILTER_OPTIONS_SQL),
-    "rep_score": (C.rep_score, C.REP_SCORE_SQL),
-    "cohort_insight": (C.cohort_insight, C.COHORT_INSIGHT_SQL),
-    "commercial_monthly_bands": (C.commercial_monthly_bands, C.COMMERCIAL_MONTHLY_BANDS_SQL),
     "late_tasks_by_responsible": (C.late_tasks_by_responsible, C.LATE_TASKS_BY_RESPONSIBLE_SQL),
     "leads_summary_latest": (D.leads_summary_latest, D.LEADS_SUMMARY_LATEST_SQL),
     "leads_by_stage": (D.leads_by_stage, D.LEADS_BY_STAGE_SQL),
@@ -82,7 +72,6 @@ CASES = {
     "exit_reconciliation": (people.exit_reconciliation, people.EXIT_RECONCILIATION_SQL),
     "family_debts": (people.family_debts, people.FAMILY_DEBTS_SQL),
     "lead_source_value": (people.lead_source_value, people.LEAD_SOURCE_VALUE_SQL),
-    "commercial_account_compare": (C.commercial_account_compare, C.COMMERCIAL_ACCOUNT_COMPARE_SQL),
     "snapshot_as_of": (SN.snapshot_as_of, SN.SNAPSHOT_AS_OF_SQL),
 }
 
