@@ -100,6 +100,11 @@ DECLARED: dict[str, list[tuple[str, str, str]]] = {
         ("total_churn", "INTEGER", N),
         ("real_churn", "INTEGER", N), ("retention_pct", "FLOAT", N),
     ],
+    "dropout_model": [("semester", "STRING", R), ("feature", "STRING", R), ("weight", "FLOAT", R)],
+    "dropout_errors": [
+        ("semester", "STRING", R), ("students", "INTEGER", N), ("left_share", "FLOAT", N), ("mean_chance", "FLOAT", N),
+        ("squared_error", "FLOAT", N), ("share_error", "FLOAT", N),
+    ],
     "renewal_baseline": [
         ("ending_semester", "STRING", R), ("next_semester", "STRING", R),
         ("baseline_date", "DATE", R), ("student_id", "STRING", R), ("name", "STRING", N),
