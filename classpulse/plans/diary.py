@@ -9,6 +9,7 @@ from classpulse.functions import constants as K
 from classpulse.functions.bands import diary_band
 from classpulse.functions.numbers import ratio
 from classpulse.functions.text import non_blank
+from classpulse.operators.choices import of_branch
 from classpulse.operators.snapshots import latest_snapshot
 from classpulse.sources.tables import Tables
 
@@ -21,17 +22,17 @@ def _sums():
             F.sum("pending").cast("bigint").alias("pending")]
 
 
-def diary_by_branch(spark: SparkSession, root: str) -> DataFrame:
+def diary_by_branch(spark: SparkSession, root: str, branch: str | None = None) -> DataFrame:
     """Classes, lesson totals and mean completion per branch."""
-    rows = latest_snapshot(Tables(spark, root).diary_checks.select(*_COLS))
+    rows = of_branch(latest_snapshot(Tables(spark, root).diary_checks.select(*_COLS)), branch)
     return rows.groupBy("branch").agg(
         F.count(F.lit(1)).alias("classes"), *_sums(),
         F.round(F.avg("pct_complete"), 1).alias("pct_complete"))
 
 
-def diary_by_teacher(spark: SparkSession, root: str) -> DataFrame:
+def diary_by_teacher(spark: SparkSession, root: str, branch: str | None = None) -> DataFrame:
     """Completion per teacher and branch with a status band."""
-    rows = latest_snapshot(Tables(spark, root).diary_checks.select(*_COLS)) \
+    rows = of_branch(latest_snapshot(Tables(spark, root).diary_checks.select(*_COLS)), branch) \
         .filter(non_blank("professor"))
     agg = rows.groupBy("professor", "branch").agg(
         F.count(F.lit(1)).alias("classes"), *_sums(),
@@ -62,9 +63,9 @@ def last_update_local(spark: SparkSession, root: str, tz: str = K.SCHOOL_TZ) ->
         .select(local_clock_text(F.col("_t"), tz).alias("last_update"))
 
 
-def pending_diaries_by_branch(spark: SparkSession, root: str) -> DataFrame:
+def pending_diaries_by_branch(spark: SparkSession, root: str, branch: str | None = None) -> DataFrame:
     """Pending diaries per branch plus an 'all' row (a roll-up of the same sums)."""
-    rows = latest_snapshot(Tables(spark, root).diary_checks.select(*_COLS))
+    rows = of_branch(latest_snapshot(Tables(spark, root).diary_checks.select(*_COLS)), branch)
     agg = rows.rollup("branch").agg(*_sums(), F.grouping("branch").alias("_g"))
     pct_done = F.coalesce(F.floor(ratio("completed", "total_lessons") * 100), F.lit(0))
     return agg.select(

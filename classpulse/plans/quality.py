@@ -16,6 +16,7 @@ from classpulse.functions.dates import semester_in_text
 from classpulse.functions.numbers import count_when, pct, ratio
 from classpulse.functions.stages import class_code, sql_stage, word_stage
 from classpulse.functions.text import contains_ci
+from classpulse.operators.choices import with_text
 from classpulse.plans.milestones import (branch_name, class_frame, current_students,
                                          day_as_of, exits_at, milestone_frame, teacher_frame)
 from classpulse.sources.tables import Tables
@@ -105,13 +106,14 @@ def class_quality(milestones, grades, attendance, diary_checks, exit_events) ->
 
 
 def quality_by_class(spark: SparkSession, root: str, semester=SEMESTER, start=START,
-                     end=END, branch: str | None = None) -> DataFrame:
+                     end=END, branch: str | None = None, q: str | None = None) -> DataFrame:
     """Per class: stage, teacher, students at the latest grade snapshot,
-    average attendance and exits in the window; optionally one branch."""
+    average attendance and exits in the window; optionally one branch, and
+    classes with q in their name or teacher."""
     t = Tables(spark, root)
     rows = class_quality(window(spark, semester, start, end), t.grades, t.attendance,
                          t.diary_checks, t.exit_events).drop("ms_id")
-    return _by_branch(rows, branch)
+    return with_text(_by_branch(rows, branch), q, "class_name", "teacher")
 
 
 # ---------------------------------------------------------------- by teacher

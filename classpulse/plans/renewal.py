@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from classpulse.functions import constants as K
 from classpulse.functions.numbers import count_when, pct, ratio, round_half_up
+from classpulse.operators.choices import of_branch
 from classpulse.operators.snapshots import latest_per_key, recent_dates
 from classpulse.operators.tables import read_stored, replace_slice, table_exists
 from classpulse.session import tables_path
@@ -146,9 +147,9 @@ def renewal_status_check(spark: SparkSession, root: str, ending=ENDING, next_sem
 
 
 def renewal_summary(spark: SparkSession, root: str, ending=ENDING, next_sem=NEXT,
-                    milestone=MILESTONE, today=TODAY) -> DataFrame:
+                    milestone=MILESTONE, today=TODAY, branch: str | None = None) -> DataFrame:
     """Baseline students per status and the number of branches involved."""
-    s = current_status(spark, root, ending, next_sem, milestone, today)
+    s = of_branch(current_status(spark, root, ending, next_sem, milestone, today), branch)
     return s.groupBy("status").agg(F.count(F.lit(1)).alias("students"),
                                    F.countDistinct("branch").alias("branches"))
 
@@ -162,16 +163,16 @@ def _counts(df: DataFrame, *keys):
 
 
 def renewal_by_branch(spark: SparkSession, root: str, ending=ENDING, next_sem=NEXT,
-                      milestone=MILESTONE, today=TODAY) -> DataFrame:
+                      milestone=MILESTONE, today=TODAY, branch: str | None = None) -> DataFrame:
     """Renewed, pending and cancelled students per branch with the renewal percent."""
-    s = current_status(spark, root, ending, next_sem, milestone, today)
+    s = of_branch(current_status(spark, root, ending, next_sem, milestone, today), branch)
     return _counts(s, "branch").withColumn("renewal_pct", pct("renovado", "total"))
 
 
 def renewal_detail(spark: SparkSession, root: str, ending=ENDING, next_sem=NEXT,
-                   milestone=MILESTONE, today=TODAY) -> DataFrame:
+                   milestone=MILESTONE, today=TODAY, branch: str | None = None) -> DataFrame:
     """Every baseline student with status and next class, ordered for follow-up."""
-    s = current_status(spark, root, ending, next_sem, milestone, today)
+    s = of_branch(current_status(spark, root, ending, next_sem, milestone, today), branch)
     return s.select("student_id", "name", "branch", "status", "next_class_id",
                     "latest_check_date", "baseline_date") \
         .orderBy(F.col("status").asc_nulls_first(), F.col("branch").asc_nulls_first(),
@@ -179,9 +180,9 @@ def renewal_detail(spark: SparkSession, root: str, ending=ENDING, next_sem=NEXT,
 
 
 def renewal_meta(spark: SparkSession, root: str, ending=ENDING, next_sem=NEXT,
-                 milestone=MILESTONE, today=TODAY) -> DataFrame:
+                 milestone=MILESTONE, today=TODAY, branch: str | None = None) -> DataFrame:
     """Last check date, baseline date and next semester (no row without status rows)."""
-    s = current_status(spark, root, ending, next_sem, milestone, today)
+    s = of_branch(current_status(spark, root, ending, next_sem, milestone, today), branch)
     return s.agg(F.count(F.lit(1)).alias("_n"), F.max("latest_check_date").alias("last_checked"),
                  F.min("baseline_date").alias("baseline_date"),
                  F.max("next_semester").alias("next_semester")) \
@@ -189,9 +190,9 @@ def renewal_meta(spark: SparkSession, root: str, ending=ENDING, next_sem=NEXT,
 
 
 def renewal_counts(spark: SparkSession, root: str, ending=ENDING, next_sem=NEXT,
-                   milestone=MILESTONE, today=TODAY) -> DataFrame:
+                   milestone=MILESTONE, today=TODAY, branch: str | None = None) -> DataFrame:
     """Status counts with zero defaults and the rounded renewal percent."""
-    s = current_status(spark, root, ending, next_sem, milestone, today)
+    s = of_branch(current_status(spark, root, ending, next_sem, milestone, today), branch)
     c = s.agg(count_when(F.col("status") == F.lit(K.RENEWED)).alias("renovado"),
               count_when(F.col("status") == F.lit(K.PENDING)).alias("pendente"),
               count_when(F.col("status") == F.lit(K.CANCELLED)).alias("cancelado"))

@@ -9,16 +9,26 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from classpulse.operators.tables import read_stored, table_exists
-from classpulse.plans import cancellations, crm, renewal, retention
+from classpulse.plans import cancellations, crm, erp, finance, renewal, retention, sheets
 from classpulse.session import tables_path
 from classpulse.sources.schemas import struct_type
 
+#: School snapshot loads, and the landed records that each takes besides classes and their details.
+SCHOOL_LOADS = {
+    "students": (erp.student_snapshot_load, "erp_students"),
+    "financials": (erp.receivable_snapshot_load, "erp_receivables"),
+    "attendance": (erp.attendance_snapshot_load, "erp_phases", "erp_lessons"),
+    "grades": (erp.grades_snapshot_load, "erp_phases", "erp_scores"),
+    "diary_checks": (erp.diary_snapshot_load, "erp_lessons"),
+}
+
 LOG_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()), T.StructField("target", T.StringType()),
     T.StructField("status", T.StringType()), T.StructField("rows", T.LongType()),
@@ -46,9 +56,17 @@ def exit_code(log: DataFrame) -> int:
 
 
 def daily_load_run(spark: SparkSession, root: str, today="2026-07-01",
-                   tables: str | None = None) -> DataFrame:
-    """The day's loads: CRM deals into the deal snapshot table, the funnel
-    stage map, and the cancellations found in the student snapshots."""
+                   tables: str | None = None, landed: Mapping[str, DataFrame] | None = None,
+                   exports: Mapping[str, str] | None = None, semester="2026.1") -> DataFrame:
+    """The day's loads of all sources, each for every branch: CRM deals, the
+    funnel stage map, cancellations found in the student snapshots, and what
+    else has come in.
+
+    landed: records of the school system by endpoint (``erp_classes`` ...) and
+    ``crm_tasks``; given these, the five school snapshots and the late tasks
+    are loaded, and a missing endpoint fails only the loads that need it.
+    exports: CSV files of the management sheets by table name, and ``contacts``.
+    """
     base = tables or tables_path(spark, root, "daily")
     log: list = []
     _run(log, "crm_deals", f"{base}/leads",
@@ -63,6 +81,17 @@ def daily_load_run(spark: SparkSession, root: str, today="2026-07-01",
     _run(log, "cancellations", f"{base}/cancellations",
          lambda: cancellations.cancellation_detection(spark, root, today,
                                                       f"{base}/cancellations").count())
+    for name, (load, *needs) in SCHOOL_LOADS.items() if landed else ():
+        _run(log, name, f"{base}/{name}", lambda load=load, needs=needs, name=name: load(
+            spark, *(landed[n] for n in ("erp_classes", "erp_class_detail", *needs)), semester, today, f"{base}/{name}").count())
+    if landed:
+        _run(log, "late_tasks", f"{base}/tasks", lambda: crm.late_task_load(
+            spark, landed["crm_tasks"], read_stored(spark, f"{base}/leads", struct_type("leads"), only={"date": today}),
+            crm.stage_funnel_map(spark, root), today, f"{base}/tasks").count())
+    for name, path in (exports or {}).items():
+        _run(log, name, f"{base}/{name}", lambda name=name, path=path: (
+            finance.load_contacts(spark, path, f"{base}/{name}") if name == "contacts"
+            else sheets.load_sheet(spark, path, name, today, f"{base}/{name}")).count())
     return _log_frame(spark, log)
 
 
