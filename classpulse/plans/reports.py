@@ -136,10 +136,15 @@ def _stamp(fresh: DataFrame) -> DataFrame:
                         F.col("file_id").alias("source_filename"), *EVENT_COLUMNS)
 
 
+def _with_arrival(grid: DataFrame) -> DataFrame:
+    return grid if "arrived_at" in grid.columns else grid.withColumn("arrived_at", F.lit(None).cast("timestamp"))
+
+
 def ledger_rows(grid: DataFrame, parsed: DataFrame) -> DataFrame:
     """Status per file: 'ok' when the report yields event rows (with a
     message if it names no branch), 'error' when it has neither branch nor
-    events, else 'empty'."""
+    events, else 'empty'. ``arrived_at`` is empty if the grid has no such column."""
+    grid = _with_arrival(grid)
     files = grid.groupBy("file_id").agg(
         F.max("arrived_at").alias("arrived_at"),
         F.max(F.when(F.col("row_idx") == 0, strip_ws(F.col("c8")))).alias("_branch"))
@@ -165,8 +170,7 @@ def ingest_reports(spark: SparkSession, grid: DataFrame, store_path: str,
     timestamp) if it has this column, else by file_id. Returns the whole stored
     table after the merge.
     """
-    if "arrived_at" not in grid.columns:
-        grid = grid.withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    grid = _with_arrival(grid)
     seen = read_stored(spark, ledger_path, LEDGER_SCHEMA).select("file_id")
     new_grid = grid.join(seen, "file_id", "left_anti")
     parsed = parse_grid(new_grid)
