@@ -12,6 +12,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Bits of the bitmap in ``newest_rows`` (16 MB).
+MARKS = 1 << 27
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "date",
                    drop_null_keys: bool = True) -> DataFrame:
@@ -33,6 +36,27 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str = "date",
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def newest_rows(df: DataFrame, key: str, order: str = "date") -> DataFrame:
+    """The same rows as ``latest_per_key`` for one key, for wide tables.
+
+    Picking a row per key sorts all rows of a task, and snapshot files unpack to
+    many times their size. So the newest ``order`` of every key is found first,
+    on these two columns alone, and marked in a bitmap of fixed size. Rows whose
+    mark is missing are dropped as they are read; the others, few of them
+    marked by chance, are sorted.
+    """
+    rows = df.filter(F.col(key).isNotNull())
+    mark = F.pmod(F.xxhash64(key, order), F.lit(MARKS)) + 1
+    newest = rows.groupBy(key).agg(F.max(order).alias(order)).select(mark.alias("_mark"))
+    bitmap = newest.groupBy(F.bitmap_bucket_number("_mark").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_mark")).alias("_bits"))
+    place = F.bitmap_bit_position(mark).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, place.bitwiseAND(F.lit(7))) == 1
+    kept = rows.join(F.broadcast(bitmap), (F.bitmap_bucket_number(mark) == F.col("_part")) & marked, "left_semi")
+    return latest_per_key(kept, [key], order)
+
+
 def max_date(df: DataFrame, col: str = "date", upto: str | dt.date | None = None) -> Column:
     """Scalar subquery: greatest ``col`` (on or before ``upto`` when given)."""
     rows = df if upto is None else df.filter(F.col(col) <= F.lit(upto))

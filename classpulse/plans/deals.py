@@ -9,7 +9,7 @@ from classpulse.functions import constants as K
 from classpulse.functions.dates import month_label
 from classpulse.functions.numbers import count_when, pct
 from classpulse.functions.text import non_blank
-from classpulse.operators.snapshots import latest_per_key, latest_snapshot
+from classpulse.operators.snapshots import latest_snapshot, newest_rows
 from classpulse.sources.tables import Tables
 
 TODAY = "2026-06-30"
@@ -79,7 +79,7 @@ def leads_monthly_6m(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
 
 def deal_latest_state_of(leads: DataFrame) -> DataFrame:
     """Each deal's row from its most recent snapshot."""
-    return latest_per_key(leads, ["deal_id"], "date")
+    return newest_rows(leads, "deal_id", "date")
 
 
 def deal_latest_state(spark: SparkSession, root: str) -> DataFrame:

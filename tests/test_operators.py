@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from classpulse.operators.fill import carry_forward
 from classpulse.operators.lookup import first_source_wins
-from classpulse.operators.snapshots import as_of, latest_per_key, latest_snapshot, recent_dates
+from classpulse.operators.snapshots import as_of, latest_per_key, newest_rows, latest_snapshot, recent_dates
 from classpulse.operators.tables import read_stored, replace_slice
 from classpulse.session import fresh_work_path
 
@@ -181,3 +181,14 @@ def test_shared_dir_follows_the_session_setting(spark):
     assert fresh_work_path(spark, "x").startswith(setting.rstrip("/") + "/classpulse/runs/")
     assert tables_path(spark, "/a", "t") != tables_path(spark, "/b", "t")
     assert tables_path(spark, "/a", "t") == tables_path(spark, "/a", "t")
+
+
+def test_newest_rows_equal_the_latest_per_key_and_few_are_sorted(spark):
+    # Made-up snapshots: 40 days of 300 keys, some days stored twice, some keys or days missing.
+    rows = [(f"k{i}" if i else None, dt.date(2026, 1, 1) + dt.timedelta(d) if i % 50 else None, f"{i} {d % 7}")
+            for d in range(40) for i in range(300) if (i * d) % 3 < 2 for _ in range(1 + (i % 9 == 0))]
+    df = spark.createDataFrame(rows, "k string, date date, status string").repartition(3).localCheckpoint()
+    got = newest_rows(df, "k")
+    assert sorted(map(str, got.collect())) == sorted(map(str, latest_per_key(df, ["k"]).collect())) and got.count() == 299
+    sorts = "\n".join(x for x in got._jdf.queryExecution().executedPlan().toString().splitlines() if "Sort" in x or "LeftSemi" in x)
+    assert sorts.index("LeftSemi") > sorts.index("Sort [k#")  # rows are dropped before the sort
