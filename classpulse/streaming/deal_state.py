@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from classpulse.operators.snapshots import latest_per_key
+from classpulse.operators.snapshots import newest_rows
 from classpulse.operators.tables import read_stored, replace_slice
 from classpulse.sources.schemas import struct_type
 
@@ -29,7 +29,7 @@ def _parts(spark: SparkSession, state_path: str) -> DataFrame:
 
 def _add(rows: DataFrame, state_path: str, cleared: list[dict] = ()) -> None:
     columns = struct_type("leads").names
-    newest = latest_per_key(rows.select(*columns), ["deal_id"], "date")
+    newest = newest_rows(rows.select(*columns), "deal_id", "date")
     replace_slice(newest.withColumn("part", F.lit(uuid.uuid4().hex)), state_path, ["part"], cleared)
 
 
@@ -40,7 +40,7 @@ def merge_batch(batch: DataFrame, state_path: str) -> None:
 
 def current_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The newest row of every deal seen so far."""
-    return latest_per_key(_parts(spark, state_path).drop("part"), ["deal_id"], "date")
+    return newest_rows(_parts(spark, state_path).drop("part"), "deal_id", "date")
 
 
 def compact(spark: SparkSession, state_path: str, max_parts: int = MAX_PARTS) -> None:
