@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 
 from classpulse.llm.words import mix, text_chunks, text_words
 from classpulse.operators.components import components
+from classpulse.operators.lookup import likely_among
 from classpulse.session import fresh_work_path
 from classpulse.sources.tables import read_table
 
@@ -48,6 +49,8 @@ from classpulse.sources.tables import read_table
 #: others count as rare. More of them mean fewer candidates, not other results.
 RANKED = 2_000_000
 MAX_NEED = 16
+#: Texts compared with their models at once.
+COMPARED = 500
 #: Costs in rows of a candidate pair and of its verification, and the expected
 #: number of other documents with a rare shingle.
 PAIR_COST, VERIFY_COST, RARE_OTHERS = 1.0, 50.0, 0.1
@@ -146,6 +149,15 @@ def _signatures(docs: DataFrame, width: int, percent: int, ranked: tuple[np.ndar
     return docs.select("id", "text").mapInArrow(sign, "id long, n long, f1 long, f2 long, prefix array<long>, need int, typical double")
 
 
+def _column_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The shingles of each text, sorted."""
+    found = []
+    for _, data, offsets in text_chunks(texts):
+        value, at = shingle_sets(data, offsets, width)
+        found += [value[a:z] for a, z in zip(at, at[1:])]
+    return found
+
+
 def _sets(docs: DataFrame, width: int) -> DataFrame:
     """(id, shingles) of documents."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,14 +171,26 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(read, "id long, shingles array<long>")
 
 
+def _link(n: Column, m: Column, apart: Column, percent: int) -> Column:
+    """Whether sets of n and m shingles are similar enough, when ``apart`` shingles are in one of them only."""
+    return (n + m - apart) * 100 >= (n + m + apart) * percent
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    first = sets.join(pairs.select(F.col("a").alias("id")).distinct(), "id", "left_semi")
-    second = sets.join(pairs.select(F.col("b").alias("id")).distinct(), "id", "left_semi")
-    one = pairs.join(first.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    two = one.join(second.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    both = F.size(F.array_intersect("x", "y"))
-    return two.where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b")
+    one = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    two = one.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    n, m = F.size("x"), F.size("y")
+    return two.where(_link(n, m, n + m - 2 * F.size(F.array_intersect("x", "y")), percent)).select("a", "b")
+
+
+def _similar_by_model(pairs: DataFrame, differences: DataFrame, percent: int) -> DataFrame:
+    """The same for pairs with one model: what two sets do not share is what
+    their differences from it do not share."""
+    one = pairs.join(differences.select(F.col("id").alias("a"), F.col("n").alias("n1"), F.col("apart").alias("x")), "a")
+    two = one.join(differences.select(F.col("id").alias("b"), "n", F.col("apart").alias("y")), "b")
+    apart = F.size("x") + F.size("y") - 2 * F.size(F.array_intersect("x", "y"))
+    return two.where(_link(F.col("n1"), F.col("n"), apart, percent)).select("a", "b")
 
 
 def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
@@ -180,21 +204,37 @@ def _models(shared: DataFrame) -> DataFrame:
     return met.groupBy("id").agg(F.max_by("model", F.struct("times", "model")).alias("model"))
 
 
-def _differences(models: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _differences(models: DataFrame, sizes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(id, n, m, model, apart, near): each document's model and its size, the
     shingles that only one of both has, and whether they link. Without a similar
-    one, a document is its own model."""
-    chosen = models.select(F.col("model").alias("id")).distinct()
-    of_models = sets.join(chosen, "id", "left_semi").select(F.col("id").alias("model"), F.col("shingles").alias("y"))
-    both = models.join(sets.withColumnRenamed("shingles", "x"), "id").join(of_models, "model")
-    n, apart = F.size("x"), F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
-    rows = both.select("id", n.alias("n"), F.size("y").alias("m"), "model", apart.alias("apart"))
-    differ, all_of = F.size("apart"), F.col("n") + F.col("m")
-    similar = differ * 2 <= F.col("n")
-    return rows.select("id", "n", F.when(similar, F.col("m")).otherwise(F.col("n")).alias("m"),
-                       F.when(similar, F.col("model")).otherwise(F.col("id")).alias("model"),
-                       F.when(similar, F.col("apart")).otherwise(F.array().cast("array<long>")).alias("apart"),
-                       (~similar | ((all_of - differ) * 100 >= (all_of + differ) * percent)).alias("near"))
+    one, a document is its own model.
+
+    Texts are shorter than their sets, so texts meet their models' texts, and
+    only those of documents that have another one as model.
+    """
+    others = models.where("id != model")
+    chosen = others.select(F.col("model").alias("id")).distinct()
+    texts = likely_among(docs, others, ["id"])
+    of_models = likely_among(docs, chosen, ["id"]).select(F.col("id").alias("model"), F.col("text").alias("other"))
+    both = others.join(texts, "id").join(of_models, "model").select("id", "model", "text", "other")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, len(batch), COMPARED):
+                part = batch.slice(row, COMPARED)
+                one, two = (_column_sets(part.column(c), width) for c in (2, 3))
+                apart = [np.setxor1d(x, y, assume_unique=True) for x, y in zip(one, two)]
+                similar = [2 * len(d) <= len(x) for d, x in zip(apart, one)]
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0), pa.array([len(x) for x in one], pa.int64()),
+                    pa.array([len(y if s else x) for x, y, s in zip(one, two, similar)], pa.int64()),
+                    pa.array([m if s else i for i, m, s in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), similar)], pa.int64()),
+                    pa.array([d.view(np.int64) if s else d[:0].view(np.int64) for d, s in zip(apart, similar)], pa.list_(pa.int64()))],
+                    ["id", "n", "m", "model", "apart"])
+
+    compared = both.mapInArrow(compare, "id long, n long, m long, model long, apart array<long>")
+    alone = models.where("id = model").join(sizes, "id").select("id", "n", F.col("n").alias("m"), "model", F.array().cast("array<long>").alias("apart"))
+    return compared.union(alone).withColumn("near", _link(F.col("n"), F.col("m"), F.size("apart"), percent))
 
 
 def _model_pairs(differences: DataFrame, percent: int) -> DataFrame:
@@ -241,9 +281,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
 
     signs = kept(_signatures(docs, width, percent, _frequent(docs, width, f"{path}/frequent")), "signatures")
     with_words = signs.where("n > 0 and id is not null")
-    equal = kept(with_words.groupBy("n", "f1", "f2").agg(F.min("id").alias("first"), F.min_by("prefix", "id").alias("prefix"),
-                                                         F.min_by("need", "id").alias("need"), F.first("typical").alias("typical")), "equal")
-    rows = equal.select(F.explode("prefix").alias("shingle"), F.col("first").alias("id"))
+    equal = kept(with_words.groupBy("n", "f1", "f2").agg(F.min("id").alias("first"), F.min_by("need", "id").alias("need"),
+                                                         F.first("typical").alias("typical")), "equal")
+    firsts = equal.select(F.col("first").alias("id"))
+    rows = likely_among(with_words, firsts, ["id"]).select(F.explode("prefix").alias("shingle"), "id")
     several = rows.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1").select("shingle")
     sizes = equal.select(F.col("first").alias("id"), "n", "need", "typical")
     shared = kept(rows.join(several, "shingle"), "held").join(sizes, "id")
@@ -252,15 +293,15 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_column: s
     asks = F.least(F.first("need"), F.lit(MAX_NEED), F.first(smallest))
     enough = shared.groupBy("id").agg(F.count("*").alias("has"), asks.alias("asks")).where("has >= asks")
     shared = kept(shared.join(enough.select("id"), "id"), "shared")
-    # Tables of ids are written by themselves: as long as they are small, Spark
-    # sends them to the texts and sets instead of shuffling these.
     models = kept(_models(shared), "models")
-    sets = kept(_sets(docs.join(models.select("id"), "id", "left_semi"), width), "sets")
-
-    differences = kept(_differences(models, sets, percent), "differences")
+    differences = kept(_differences(models, sizes.select("id", "n"), docs, width, percent), "differences")
     labelled = shared.join(differences.select("id", F.col("model").alias("label")), "id")
-    pairs = kept(_model_pairs(differences, percent).union(_all_pairs(labelled, percent).select("a", "b")), "pairs")
-    links = differences.where("near and id != model").select(F.col("id").alias("a"), F.col("model").alias("b")).union(_similar(pairs, sets, percent))
+    of_model = kept(_model_pairs(differences, percent), "model-pairs")
+    pairs = kept(_all_pairs(labelled, percent).select("a", "b"), "pairs")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = kept(_sets(likely_among(docs, met, ["id"]), width), "sets")
+    links = (differences.where("near and id != model").select(F.col("id").alias("a"), F.col("model").alias("b"))
+             .union(_similar_by_model(of_model, differences, percent)).union(_similar(pairs, sets, percent)))
     groups = components(spark, links, f"{path}/groups")
 
     named = equal.select("n", "f1", "f2", "first").join(groups.withColumnRenamed("node", "first"), "first", "left")

@@ -12,8 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Bits of the bitmap in ``newest_rows`` (16 MB).
-MARKS = 1 << 27
+from classpulse.operators.lookup import likely_among
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "date",
@@ -46,15 +45,8 @@ def newest_rows(df: DataFrame, key: str, order: str = "date") -> DataFrame:
     marked by chance, are sorted.
     """
     rows = df.filter(F.col(key).isNotNull())
-    mark = F.pmod(F.xxhash64(key, order), F.lit(MARKS)) + 1
-    newest = rows.groupBy(key).agg(F.max(order).alias(order)).select(mark.alias("_mark"))
-    bitmap = newest.groupBy(F.bitmap_bucket_number("_mark").alias("_part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("_mark")).alias("_bits"))
-    place = F.bitmap_bit_position(mark).cast("int")
-    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
-    marked = F.getbit(byte, place.bitwiseAND(F.lit(7))) == 1
-    kept = rows.join(F.broadcast(bitmap), (F.bitmap_bucket_number(mark) == F.col("_part")) & marked, "left_semi")
-    return latest_per_key(kept, [key], order)
+    newest = rows.groupBy(key).agg(F.max(order).alias(order))
+    return latest_per_key(likely_among(rows, newest, [key, order]), [key], order)
 
 
 def max_date(df: DataFrame, col: str = "date", upto: str | dt.date | None = None) -> Column:

@@ -83,6 +83,17 @@ def test_copies_at_the_edge_of_similarity(spark, width, percent):
     assert found(near_copies(docs, width, percent)) == expected
 
 
+def test_sets_are_written_only_for_pairs_without_a_common_model(spark, tmp_path):
+    """Made-up pairs of near copies: each meets its model as text, so no shingle sets are kept."""
+    texts = {}
+    for i in range(0, 200, 2):
+        texts[i] = " ".join(f"w{i}x{k}" for k in range(100))
+        texts[i + 1] = texts[i] + " more"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert found(near_copies(docs, 3, 90, work_path=f"{tmp_path}/work")) == groups(texts, 3, 90)
+    assert spark.read.parquet(f"{tmp_path}/work/sets").count() == 0
+
+
 def test_no_documents(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from classpulse.operators.fill import carry_forward
-from classpulse.operators.lookup import first_source_wins
+from classpulse.operators.lookup import first_source_wins, likely_among
 from classpulse.operators.snapshots import as_of, latest_per_key, newest_rows, latest_snapshot, recent_dates
 from classpulse.operators.tables import read_stored, replace_slice
 from classpulse.session import fresh_work_path
@@ -183,6 +183,14 @@ def test_shared_dir_follows_the_session_setting(spark):
     assert tables_path(spark, "/a", "t") == tables_path(spark, "/a", "t")
 
 
+def test_rows_likely_among_keys(spark):
+    rows = spark.range(-5000, 5000).withColumn("name", F.col("id").cast("string"))
+    keys = spark.range(0, 20000, 7)
+    got = {r.id for r in likely_among(rows, keys, ["id"]).collect()}
+    assert got >= set(range(0, 5000, 7)) and len(got) < 720
+    assert likely_among(rows, keys.limit(0), ["id"]).count() == 0
+
+
 def test_newest_rows_equal_the_latest_per_key_and_few_are_sorted(spark):
     # Made-up snapshots: 40 days of 300 keys, some days stored twice, some keys or days missing.
     rows = [(f"k{i}" if i else None, dt.date(2026, 1, 1) + dt.timedelta(d) if i % 50 else None, f"{i} {d % 7}")
