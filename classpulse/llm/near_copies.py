@@ -81,14 +81,27 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return value, np.searchsorted(owner, np.arange(len(offsets)))
 
 
+def recurring(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that are in several sets, and in how many. Empties the list,
+    so that no shingle is held twice."""
+    held, at = np.empty(sum(map(len, sets)), np.uint64), 0
+    while sets:
+        part = sets.pop()
+        held[at:at + len(part)] = part
+        at += len(part)
+    held.sort()
+    again = held[1:] == held[:-1]
+    value = held[1:][again & ~np.append(False, again[:-1])] if len(again) else held[:0]
+    return value, np.searchsorted(held, value, "right") - np.searchsorted(held, value)
+
+
 def _frequent(docs: DataFrame, width: int, path: str) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, sorted, and in how many documents each is."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = [shingle_sets(data, offsets, width)[0] for _, data, offsets in text_chunks(batch.column(0))]
-            value, n = np.unique(np.concatenate(seen or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = n > 1
-            yield pa.RecordBatch.from_pydict({"shingle": value[often].view(np.int64), "n": n[often].astype(np.int64)})
+            value, n = recurring(seen)
+            yield pa.RecordBatch.from_pydict({"shingle": value.view(np.int64), "n": n})
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     counted.write.parquet(path)

@@ -23,7 +23,7 @@ gives no sequences; input columns with the names of result columns are replaced.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,7 @@ SEQUENCE_COST, LENGTH_COST = 16, 2**-18
 SHARD_ROWS = 20_000
 BATCH_PIECES = 2_000
 PLACED = ("sequence", "position", "capacity")
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def cheapest_capacity(length: int, to_come: int, capacities: tuple[int, ...]) -> int:
@@ -85,10 +86,8 @@ def best_fit(lengths: np.ndarray, capacities: tuple[int, ...] = CAPACITIES) -> t
     return sequence, position, permitted[np.searchsorted(permitted, np.array(filled, np.int64))][sequence]
 
 
-def pieces(docs: DataFrame, longest: int, tokenizer_file: str, text_column: str = "text", keep_text: bool = True) -> DataFrame:
-    """Documents cut into pieces of at most ``longest`` token ids, with columns
-    piece (from 0) and n_tokens; the text column holds the piece, or is left
-    out without keep_text."""
+def _cutting(docs: DataFrame, longest: int, tokenizer_file: str, text_column: str, keep_text: bool) -> tuple[DataFrame, Step, T.StructType]:
+    """The rows for ``pieces``, the step that cuts them, and its schema."""
     rows = docs.drop("piece", "n_tokens")
     rows = rows.select(*(c for c in rows.columns if c != text_column), F.col(text_column).cast("string"))
     schema = T.StructType([*rows.schema.fields[:len(rows.columns) - (not keep_text)],
@@ -121,13 +120,20 @@ def pieces(docs: DataFrame, longest: int, tokenizer_file: str, text_column: str
             if number:
                 yield out()
 
+    return rows, cut, schema
+
+
+def pieces(docs: DataFrame, longest: int, tokenizer_file: str, text_column: str = "text", keep_text: bool = True) -> DataFrame:
+    """Documents cut into pieces of at most ``longest`` token ids, with columns
+    piece (from 0) and n_tokens; the text column holds the piece, or is left
+    out without keep_text."""
+    rows, cut, schema = _cutting(docs, longest, tokenizer_file, text_column, keep_text)
     return rows.mapInArrow(cut, schema)
 
 
-def pack(rows: DataFrame, length_column: str = "n_tokens", capacities: tuple[int, ...] = CAPACITIES,
-         shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Add sequence, position and capacity to rows with lengths up to the largest capacity."""
-    keep = [c for c in rows.columns if c.lower() not in PLACED]
+def _placing(columns: T.StructType, length_column: str, capacities: tuple[int, ...], shard_rows: int) -> tuple[Step, T.StructType]:
+    """The step that places rows with these columns, and its schema."""
+    keep = columns.names
     at = keep.index(length_column)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,14 +159,29 @@ def pack(rows: DataFrame, length_column: str = "n_tokens", capacities: tuple[int
         if held:
             yield from shard()
 
-    rows = rows.select(*keep)
-    schema = T.StructType([*rows.schema.fields, *(T.StructField(c, T.LongType()) for c in PLACED)])
-    return rows.mapInArrow(place, schema)
+    return place, T.StructType([*columns.fields, *(T.StructField(c, T.LongType()) for c in PLACED)])
+
+
+def _unplaced(rows: DataFrame) -> DataFrame:
+    return rows.select(*(c for c in rows.columns if c.lower() not in PLACED))
+
+
+def pack(rows: DataFrame, length_column: str = "n_tokens", capacities: tuple[int, ...] = CAPACITIES,
+         shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Add sequence, position and capacity to rows with lengths up to the largest capacity."""
+    rows = _unplaced(rows)
+    return rows.mapInArrow(*_placing(rows.schema, length_column, capacities, shard_rows))
 
 
 def pack_texts(docs: DataFrame, tokenizer_file: str, keep_text: bool = True) -> DataFrame:
-    """Cut the texts of docs into pieces and pack these."""
-    return pack(pieces(docs, max(CAPACITIES), tokenizer_file, keep_text=keep_text))
+    """Cut the texts of docs into pieces and pack these.
+
+    Both happen in one Python process per task: each process keeps its memory
+    for the tasks that follow.
+    """
+    rows, cut, columns = _cutting(_unplaced(docs), max(CAPACITIES), tokenizer_file, "text", keep_text)
+    place, schema = _placing(columns, "n_tokens", CAPACITIES, SHARD_ROWS)
+    return rows.mapInArrow(lambda batches: place(cut(batches)), schema)
 
 
 def document_packing(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from classpulse.llm.near_copies import document_copies, near_copies
+from classpulse.llm.near_copies import document_copies, near_copies, recurring
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -94,6 +94,14 @@ def test_sets_are_written_only_for_pairs_without_a_common_model(spark, tmp_path)
     assert spark.read.parquet(f"{tmp_path}/work/sets").count() == 0
 
 
+def test_recurring_shingles_are_counted_without_copies():
+    """The sets are released one by one while they are counted."""
+    sets = [np.array(x, np.uint64) for x in ([1, 2, 3], [], [2, 3, 9], [3, 4])]
+    value, n = recurring(sets)
+    assert value.tolist() == [2, 3] and n.tolist() == [2, 3] and not sets
+    assert [len(x) for x in recurring([])] == [0, 0]
+
+
 def test_no_documents(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from classpulse.llm.packing import CAPACITIES, best_fit, document_packing, pack, pieces
+from classpulse.llm.packing import CAPACITIES, best_fit, document_packing, pack, pack_texts, pieces
 from classpulse.llm.token_files import tokenizer_path
 
 
@@ -61,6 +61,14 @@ def test_documents(spark, folder):
     assert check(*(got[c].to_numpy() for c in ("sequence", "position", "capacity", "n_tokens"))) > 0.97
 
 
+def test_one_python_process_per_task_cuts_and_packs(spark):
+    docs = spark.createDataFrame([(i, "some words " * i, "x") for i in range(900)], "doc_id long, text string, position string").coalesce(1)
+    packed = pack_texts(docs, tokenizer_path())
+    assert packed._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    apart = pack(pieces(docs, max(CAPACITIES), tokenizer_path()))
+    assert packed.columns == apart.columns and sorted(map(str, packed.collect())) == sorted(map(str, apart.collect()))
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack(pieces(docs, 512, tokenizer_path())).count() == 0
